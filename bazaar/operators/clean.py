@@ -124,18 +124,30 @@ def type_report(df: DataFrame, spec: CleaningSpec = SALES_SPEC) -> DataFrame:
     return drop_columns(out, spec.drop)
 
 
-def silver_rows(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC) -> DataFrame:
-    """Typed, filled bronze rows, one per order line, the lowest index surviving."""
-    typed = type_report(bronze, spec)
+def silver_rows(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC, columns=None) -> DataFrame:
+    """Typed, filled bronze rows, one per order line, the lowest index surviving.
+
+    ``columns`` limits the output to the silver columns a consumer needs. They
+    are chosen before deduplication: the survivor is decided by the key and
+    ``index`` alone (rows tied on index are identical), so the result is the
+    same, while the scan and the shuffle carry only those columns.
+    """
+    wanted = list(spec.columns) if columns is None else [c for c in spec.columns if c in set(columns)]
+    carried = list(dict.fromkeys([*spec.key, *spec.survivor_order, *wanted]))
+    typed = type_report(bronze, spec).select(*carried)
     unique = deduplicate(typed, spec.key, spec.survivor_order)
-    return unique.select(*spec.columns)
+    return unique.select(*wanted)
 
 
-def keep_latest(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC, ts: str = "landed_at") -> DataFrame:
+def keep_latest(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC, ts: str = "landed_at", columns=None) -> DataFrame:
     """Silver whose survivor is the most recently landed version of each line
-    (highest index on a tie), so later status updates win."""
-    latest = deduplicate(bronze, spec.key, (ts, *spec.survivor_order), descending=True)
-    return type_report(latest, spec).select(*spec.columns)
+    (highest index on a tie), so later status updates win. ``columns`` limits
+    the output as in ``silver_rows``."""
+    wanted = list(spec.columns) if columns is None else [c for c in spec.columns if c in set(columns)]
+    raw = {"source_file"} | set(wanted)
+    carried = list(dict.fromkeys([*spec.key, ts, *spec.survivor_order, *[c for c in bronze.columns if c in raw]]))
+    latest = deduplicate(bronze.select(*carried), spec.key, (ts, *spec.survivor_order), descending=True)
+    return type_report(latest, spec).select(*wanted)
 
 
 def fill_cancelled_amount(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC) -> DataFrame:
@@ -153,7 +165,7 @@ def fill_cancelled_amount(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC) ->
         partition_by=spec.partition_by,
         columns=spec.columns,
     )
-    rows = silver_rows(bronze, no_amount_fill)
+    rows = silver_rows(bronze, no_amount_fill, columns=[*spec.key, "status", "amount"])
     return rows.withColumn(
         "amount",
         F.when(is_cancelled("status"), F.coalesce("amount", F.lit(0.0))).otherwise(F.col("amount")),

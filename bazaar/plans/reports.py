@@ -32,9 +32,12 @@ def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_rows(lines(spark, tables_dir))
 
 
-def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, filled, one row per order line (lowest index)."""
-    return clean.silver_rows(bronze(spark, tables_dir))
+def silver(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """Typed, filled, one row per order line (lowest index); optionally only some columns."""
+    return clean.silver_rows(bronze(spark, tables_dir), columns=columns)
+
+
+GOLD_INPUT = ["order_id", "amount", "qty"]
 
 
 def _amount_or_zero() -> F.Column:
@@ -45,70 +48,70 @@ def _amount_or_zero() -> F.Column:
 
 
 def daily_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.daily_revenue(silver(spark, tables_dir))
+    return marts.daily_revenue(silver(spark, tables_dir, ["date", *GOLD_INPUT]))
 
 
 def category_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.category_revenue(silver(spark, tables_dir))
+    return marts.category_revenue(silver(spark, tables_dir, ["category", *GOLD_INPUT]))
 
 
 def status_fulfillment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.status_fulfillment(silver(spark, tables_dir))
+    return marts.status_fulfillment(silver(spark, tables_dir, ["status", "fulfilment", *GOLD_INPUT]))
 
 
 def monthly_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.monthly_revenue(silver(spark, tables_dir))
+    return marts.monthly_revenue(silver(spark, tables_dir, ["date", *GOLD_INPUT]))
 
 
 def realized_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.realized_revenue(silver(spark, tables_dir), ["category"])
+    return marts.realized_revenue(silver(spark, tables_dir, ["category", "status", "amount"]), ["category"])
 
 
 def realized_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.realized_revenue(silver(spark, tables_dir), ["date"]).orderBy(F.col("date").asc_nulls_first())
+    return marts.realized_revenue(silver(spark, tables_dir, ["date", "status", "amount"]), ["date"]).orderBy(F.col("date").asc_nulls_first())
 
 
 def amount_center_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.amount_center(silver(spark, tables_dir))
+    return marts.amount_center(silver(spark, tables_dir, ["category", "amount"]))
 
 
 def approx_amount_median_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.approx_amount_median(silver(spark, tables_dir))
+    return marts.approx_amount_median(silver(spark, tables_dir, ["category", "amount"]))
 
 
 def approx_daily_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.approx_daily_orders(silver(spark, tables_dir))
+    return marts.approx_daily_orders(silver(spark, tables_dir, ["date", "order_id"]))
 
 
 def sales_by_category_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.sales_by_category_size(silver(spark, tables_dir))
+    return marts.sales_by_category_size(silver(spark, tables_dir, ["category", "size", *GOLD_INPUT]))
 
 
 def sales_by_location_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.sales_by_location(silver(spark, tables_dir))
+    return marts.sales_by_location(silver(spark, tables_dir, ["ship_state", "ship_city", *GOLD_INPUT]))
 
 
 def fulfilment_rates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.fulfilment_rates(silver(spark, tables_dir))
+    return marts.fulfilment_rates(silver(spark, tables_dir, ["fulfilment", "courier_status"]))
 
 
 def b2b_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.b2b_summary(silver(spark, tables_dir))
+    return marts.b2b_summary(silver(spark, tables_dir, ["b2b", *GOLD_INPUT]))
 
 
 def promotion_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.promotion_summary(silver(spark, tables_dir))
+    return marts.promotion_summary(silver(spark, tables_dir, ["promotion_ids", *GOLD_INPUT]))
 
 
 def cancellation_by_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.cancellation_by_category(silver(spark, tables_dir))
+    return marts.cancellation_by_category(silver(spark, tables_dir, ["category", "status", "amount"]))
 
 
 # ---- silver variants ---------------------------------------------------------
 
 
 def order_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.derive_order_fields(silver(spark, tables_dir)).select(
+    return clean.derive_order_fields(silver(spark, tables_dir, ["order_id", "sku", "date", "status", "promotion_ids", "b2b"])).select(
         "order_id", "sku", "order_year", "order_month", "normalized_status", "is_cancelled",
         "has_promotion", "b2b_flag",
     )
@@ -119,11 +122,11 @@ def cancelled_amount_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def address_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.fill_missing_address(silver(spark, tables_dir)).select(*LINE_KEY, *ADDRESS_COLUMNS)
+    return clean.fill_missing_address(silver(spark, tables_dir, [*LINE_KEY, *ADDRESS_COLUMNS])).select(*LINE_KEY, *ADDRESS_COLUMNS)
 
 
 def address_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.drop_missing_address(silver(spark, tables_dir)).select(*LINE_KEY, *ADDRESS_COLUMNS)
+    return clean.drop_missing_address(silver(spark, tables_dir, [*LINE_KEY, *ADDRESS_COLUMNS])).select(*LINE_KEY, *ADDRESS_COLUMNS)
 
 
 def latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +134,7 @@ def latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_revenue_of_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.daily_revenue(latest_lines(spark, tables_dir))
+    return marts.daily_revenue(clean.keep_latest(bronze(spark, tables_dir), columns=["date", *GOLD_INPUT]))
 
 
 def sorted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

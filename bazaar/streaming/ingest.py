@@ -1,8 +1,212 @@
-"""Placeholder; filled below."""
-from pyspark.sql import DataFrame
+"""Stream landed report files into an append-only bronze table.
+
+The landing zone is watched by Spark's file source: each CSV file is read
+once, in modification-time order, with every field as text. Inside each
+micro-batch the header line of every file is recognised by name and the
+file's lines are placed in the standard columns accordingly, so a file with
+reordered columns lands correctly and a file with foreign names stops the
+stream.
+
+Guarantees:
+
+* **A file name lands once.** A name delivered again (in a later batch, or
+  twice within one batch) is skipped; the earliest delivery wins. Names already
+  taken are kept in a small registry next to the stream's checkpoint, one row
+  per file.
+* **Retries are idempotent.** Each micro-batch overwrites its own
+  ``ingest_batch=<id>`` folder of bronze and of the registry, so a batch
+  replayed after a failure replaces its own output instead of adding to it.
+* **Lineage.** ``source_file`` is the delivered file name, ``ingest_timestamp``
+  the write time, one value per micro-batch.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from bazaar.functions import file_name_of
+from bazaar.schema import REPORT_COLUMNS, positional_text_schema
+from bazaar.sources.report_csv import (
+    CSV_READ_OPTIONS,
+    WIDTH,
+    align_by_header,
+    check_header_rows,
+    file_headers,
+)
+
+BRONZE_COLUMNS = [*REPORT_COLUMNS, "source_file", "ingest_timestamp"]
+
+# Files taken per micro-batch; bounds the per-batch header table that is
+# broadcast to the tasks reading the batch.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def tag_source_system(df: DataFrame, name: str = "sales_report") -> DataFrame:
     """Adds a third lineage column naming the system the rows came from."""
     return df.withColumn("source_system", F.lit(name))
+
+
+def stream_landed_files(
+    spark: SparkSession, landing_path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """A streaming DataFrame of every line of every CSV file landing under ``landing_path``
+    (a folder or glob), as 22 text cells plus the file's path and modification time."""
+    cells = [f"_c{i}" for i in range(WIDTH)]
+    return (
+        spark.readStream.schema(positional_text_schema(WIDTH))
+        .options(**CSV_READ_OPTIONS)
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .csv(landing_path)
+        .select(
+            *cells,
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_modification_time").alias("_file_time"),
+        )
+    )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+REGISTRY_SCHEMA = "source_file string, file_path string, file_time timestamp, ingest_batch bigint"
+
+
+@dataclass
+class BronzeWriter:
+    """The ``foreachBatch`` body: align, skip names already taken, append.
+
+    Per batch, the file-level facts (one row per file, at most
+    ``maxFilesPerTrigger`` of them) come to the driver once: header layouts
+    are validated there and the earliest delivery of each name chosen. The
+    registry is then probed for just those names, and the lines are written
+    in one pass over the batch.
+    """
+
+    bronze_path: str
+    registry_path: str
+    batches: list[int] = field(default_factory=list)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._write(batch.sparkSession, batch, batch_id)
+        finally:
+            batch.unpersist()
+        self.batches.append(batch_id)
+
+    def _write(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        files = file_headers(batch).withColumn("source_file", file_name_of("_file")).collect()
+        check_header_rows(files)
+        first: dict[str, tuple] = {}
+        for f in files:
+            if f.source_file not in first or (f._file_time, f._file) < (first[f.source_file]._file_time, first[f.source_file]._file):
+                first[f.source_file] = f
+        taken = set()
+        if first and path_exists(spark, self.registry_path):
+            taken = {
+                r[0]
+                for r in spark.read.schema(REGISTRY_SCHEMA)
+                .parquet(self.registry_path)
+                .where((F.col("ingest_batch") < F.lit(batch_id)) & F.col("source_file").isin(list(first)))
+                .select("source_file")
+                .distinct()
+                .collect()
+            }
+        keep = [f for name, f in first.items() if name not in taken]
+        chosen = spark.createDataFrame(
+            [(f._file, f.source_file, f._layouts[0], f._file_time) for f in keep],
+            "_file string, source_file string, _pos array<int>, file_time timestamp",
+        )
+        lines = align_by_header(batch, chosen, bounded=True).join(
+            F.broadcast(chosen.select("_file", "source_file")), "_file", "inner"
+        )
+        out = lines.select(
+            *REPORT_COLUMNS,
+            "source_file",
+            F.current_timestamp().alias("ingest_timestamp"),
+        )
+        _write_batch_partition(out, self.bronze_path, batch_id)
+        registry = chosen.select(
+            "source_file",
+            F.col("_file").alias("file_path"),
+            "file_time",
+        )
+        _write_batch_partition(registry.coalesce(1), self.registry_path, batch_id)
+
+
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace the folder of one micro-batch (``ingest_batch=<id>``) under ``path``.
+
+    Readers of ``path`` see ``ingest_batch`` as a partition column; a replayed
+    batch overwrites only its own folder.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/ingest_batch={batch_id}")
+
+
+@dataclass(frozen=True)
+class IngestReport:
+    batches: tuple[int, ...]
+    input_rows: int
+
+
+def start_ingest(
+    spark: SparkSession,
+    landing_path: str,
+    bronze_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+) -> tuple[StreamingQuery, BronzeWriter]:
+    """Start the ingest stream on everything landed now, then stop by itself."""
+    writer = BronzeWriter(bronze_path, f"{checkpoint.rstrip('/')}/ingested_files")
+    query = (
+        stream_landed_files(spark, landing_path, max_files_per_trigger)
+        .writeStream.foreachBatch(writer)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return query, writer
+
+
+def ingest_available(
+    spark: SparkSession,
+    landing_path: str,
+    bronze_path: str,
+    checkpoint: str,
+    timeout: float | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+) -> IngestReport:
+    """Ingest every file landed so far and return once it is done.
+
+    Restarting on the same checkpoint resumes: files already read are not read
+    again and names already ingested are skipped. Raises if the stream fails or
+    the timeout (seconds) expires first.
+    """
+    query, writer = start_ingest(spark, landing_path, bronze_path, checkpoint, max_files_per_trigger)
+    try:
+        finished = query.awaitTermination(timeout) if timeout is not None else query.awaitTermination()
+        if timeout is not None and not finished:
+            raise TimeoutError(f"ingestion of {landing_path} did not finish within {timeout} s")
+    finally:
+        if query.isActive:
+            query.stop()
+    rows = sum(int(_progress_value(p, "numInputRows")) for p in query.recentProgress)
+    return IngestReport(tuple(writer.batches), rows)
+
+
+def _progress_value(progress, key: str):
+    if isinstance(progress, dict):
+        return progress.get(key, 0)
+    return getattr(progress, key, 0) or 0
+
+
+def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The bronze table with its ingestion batch."""
+    return spark.read.parquet(bronze_path)
