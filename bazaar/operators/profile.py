@@ -213,6 +213,23 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """Exact spellings of a text column grouped by their trimmed lower-case form,
+    with rows per spelling, for keys that have more than one spelling."""
+    key = F.lower(F.trim(F.col(column)))
+    counts = (
+        df.where(F.col(column).isNotNull())
+        .groupBy(key.alias(f"{column}_key"), F.col(column))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    spellings = counts.groupBy(f"{column}_key").agg(F.count(F.lit(1)).alias("_spellings"))
+    return (
+        counts.join(spellings.where(F.col("_spellings") > 1), f"{column}_key")
+        .drop("_spellings")
+        .orderBy(f"{column}_key", F.col("rows").desc(), column)
+    )
+
+
 def distinct_values(df: DataFrame, column: str, limit: int = 10) -> DataFrame:
     """The ``limit`` lowest distinct non-null values (by code point for text), ranked."""
     lowest = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).limit(limit)

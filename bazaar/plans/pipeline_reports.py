@@ -30,6 +30,16 @@ def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written_silver(spark, tables_dir)[1]
 
 
+def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze, silver and removed row counts of one silver build, from the tables as written."""
+    layout = jobs.Layout(fresh_path(spark, "layer-counts"))
+    report = jobs.silver_clean(_bronze(spark, tables_dir), layout.silver)
+    return spark.createDataFrame(
+        [("bronze", report.bronze_rows), ("silver", report.silver_rows), ("silver_removed", report.removed)],
+        "layer string, rows bigint",
+    )
+
+
 def gold_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver, then the three gold tables written and verified; one row per table."""
     layout, silver = _written_silver(spark, tables_dir)

@@ -227,6 +227,11 @@ def size_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.value_counts(raw_report(spark, tables_dir), "size")
 
 
+def category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw category spellings that differ only in case or outer spaces."""
+    return profile.spelling_variants(raw_report(spark, tables_dir), "category")
+
+
 def distinct_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.distinct_values(raw_report(spark, tables_dir), "date", 10)
 

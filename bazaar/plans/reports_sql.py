@@ -429,3 +429,17 @@ BRONZE_RESUME = f"""WITH {_BRONZE},
 runs AS (SELECT run_id, started_at, lag(started_at) OVER (ORDER BY run_id) AS prev FROM ingest_runs)
 SELECT b."index", b.order_id, b.sku, b.landing_file AS source_file, r.run_id
 FROM bronze b JOIN runs r ON b.landed_at <= r.started_at AND (r.prev IS NULL OR b.landed_at > r.prev)"""
+
+LAYER_RECONCILIATION = (
+    WITH_SILVER
+    + "SELECT 'bronze' AS layer, CAST(count(*) AS BIGINT) AS \"rows\" FROM bronze\n"
+    "UNION ALL SELECT 'silver', count(*) FROM silver\n"
+    "UNION ALL SELECT 'silver_removed', (SELECT count(*) FROM bronze) - (SELECT count(*) FROM silver)"
+)
+CATEGORY_VARIANTS = """WITH c AS (
+  SELECT lower(trim(category)) AS category_key, category, count(*) AS "rows"
+  FROM order_lines WHERE category IS NOT NULL GROUP BY 1, 2
+)
+SELECT category_key, category, "rows" FROM c
+WHERE category_key IN (SELECT category_key FROM c GROUP BY 1 HAVING count(*) > 1)
+ORDER BY category_key, "rows" DESC, category"""

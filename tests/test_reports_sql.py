@@ -62,6 +62,8 @@ PAIRS = {
     "snapshot_as_of": (p.snapshot_as_of, q.SNAPSHOT_AS_OF),
     "daily_revenue_as_of": (p.daily_revenue_as_of, q.DAILY_REVENUE_AS_OF),
     "day_export": (p.day_export, q.EXPORT_BY_DAY),
+    "layer_counts": (p.layer_counts, q.LAYER_RECONCILIATION),
+    "category_variants": (r.category_variants, q.CATEGORY_VARIANTS),
 }
 
 
