@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,9 +73,14 @@ class SilverReport:
 
 def silver_clean(bronze: DataFrame, path: str, spec: clean.CleaningSpec = clean.SALES_SPEC) -> SilverReport:
     """Type, fill and deduplicate bronze, overwrite silver partitioned by category,
-    and report the bronze count, the silver count read back and rows removed."""
-    bronze_rows = bronze.count()
-    report = write_verified(clean.silver_rows(bronze, spec), path, partition_by=list(spec.partition_by))
+    and report the bronze count, the silver count read back and rows removed.
+
+    The bronze count is observed on the write's own input, so bronze is read
+    once."""
+    seen = Observation("bronze")
+    observed = bronze.observe(seen, F.count(F.lit(1)).alias("rows"))
+    report = write_verified(clean.silver_rows(observed, spec), path, partition_by=list(spec.partition_by))
+    bronze_rows = int(seen.get["rows"])
     result = SilverReport(bronze_rows, report.rows_read)
     log.info("silver %s: bronze %d, silver %d, removed %d", path, bronze_rows, result.silver_rows, result.removed)
     return result
@@ -139,9 +144,10 @@ class QuarantineReport:
 def quarantine_split(bronze: DataFrame, accepted_path: str, rejected_path: str) -> QuarantineReport:
     """Write rows that fit their types onward and the others, with reasons, to a
     quarantine table; every bronze row goes to exactly one side."""
-    total = bronze.count()
-    accepted, rejected = clean.split_malformed(bronze)
+    seen = Observation("bronze")
+    accepted, rejected = clean.split_malformed(bronze.observe(seen, F.count(F.lit(1)).alias("rows")))
     good = write_verified(accepted, accepted_path)
+    total = int(seen.get["rows"])
     bad = write_verified(rejected, rejected_path)
     if good.rows_read + bad.rows_read != total:
         raise RuntimeError(

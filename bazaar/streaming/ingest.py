@@ -17,11 +17,13 @@ Guarantees:
   ``ingest_batch=<id>`` folder of bronze and of the registry, so a batch
   replayed after a failure replaces its own output instead of adding to it.
 * **Lineage.** ``source_file`` is the delivered file name, ``ingest_timestamp``
-  the write time, one value per micro-batch.
+  the time the micro-batch was written, one value per micro-batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +80,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 REGISTRY_SCHEMA = "source_file string, file_path string, file_time timestamp, ingest_batch bigint"
 
 
+def _write_registry(spark: SparkSession, root: str, batch_id: int, entries: list[tuple]) -> None:
+    """Record the files one micro-batch ingested as a small JSON-lines file,
+    ``<root>/ingest_batch=<id>/files.json``, replaced whole on a replay.
+
+    The entries are this batch's file list (at most ``maxFilesPerTrigger``
+    rows), so the driver writes them through the Hadoop file system directly
+    instead of starting a job for a few hundred bytes.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/ingest_batch={batch_id}/files.json")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    body = "".join(
+        json.dumps({"source_file": name, "file_path": file_path, "file_time": when.isoformat()}) + "\n"
+        for name, file_path, when in entries
+    )
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(body.encode("utf-8")))
+    finally:
+        out.close()
+
+
 @dataclass
 class BronzeWriter:
     """The ``foreachBatch`` body: align, skip names already taken, append.
@@ -113,32 +137,26 @@ class BronzeWriter:
             taken = {
                 r[0]
                 for r in spark.read.schema(REGISTRY_SCHEMA)
-                .parquet(self.registry_path)
+                .json(self.registry_path)
                 .where((F.col("ingest_batch") < F.lit(batch_id)) & F.col("source_file").isin(list(first)))
                 .select("source_file")
                 .distinct()
                 .collect()
             }
         keep = [f for name, f in first.items() if name not in taken]
+        # The write time travels in the per-file table rather than as a literal,
+        # so every micro-batch runs the same generated code.
+        written_at = dt.datetime.now(dt.timezone.utc)
         chosen = spark.createDataFrame(
-            [(f._file, f.source_file, f._layouts[0], f._file_time) for f in keep],
-            "_file string, source_file string, _pos array<int>, file_time timestamp",
+            [(f._file, f.source_file, f._layouts[0], f._file_time, written_at) for f in keep],
+            "_file string, source_file string, _pos array<int>, file_time timestamp, ingest_timestamp timestamp",
         )
         lines = align_by_header(batch, chosen, bounded=True).join(
-            F.broadcast(chosen.select("_file", "source_file")), "_file", "inner"
-        )
-        out = lines.select(
-            *REPORT_COLUMNS,
-            "source_file",
-            F.current_timestamp().alias("ingest_timestamp"),
+            F.broadcast(chosen.select("_file", "source_file", "ingest_timestamp")), "_file", "inner"
         )
+        out = lines.select(*REPORT_COLUMNS, "source_file", "ingest_timestamp")
         _write_batch_partition(out, self.bronze_path, batch_id)
-        registry = chosen.select(
-            "source_file",
-            F.col("_file").alias("file_path"),
-            "file_time",
-        )
-        _write_batch_partition(registry.coalesce(1), self.registry_path, batch_id)
+        _write_registry(spark, self.registry_path, batch_id, [(f.source_file, f._file, f._file_time) for f in keep])
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
