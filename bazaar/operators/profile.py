@@ -271,7 +271,10 @@ def crosstab_share(df: DataFrame, row: str, col: str) -> DataFrame:
     ``spark.sql.pivotMaxValues``; no row-by-column cross product is built.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    values = [r[0] for r in kept.select(col).distinct().orderBy(col).collect()]
+    limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+    values = [r[0] for r in kept.select(col).distinct().orderBy(col).limit(limit + 1).collect()]
+    if len(values) > limit:
+        raise ValueError(f"{col} has more than {limit} distinct values; too many to pivot")
     if not values:
         return df.sparkSession.createDataFrame(
             [], T.StructType([T.StructField(row, T.StringType()), T.StructField(col, T.StringType()),
@@ -348,6 +351,14 @@ def density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     )
 
 
+def sort_rows(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
+    """Global sort on (column, ascending) pairs; NULL first when ascending and last
+    when descending, stated explicitly rather than left to defaults."""
+    return df.orderBy(
+        *[F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c, asc in keys]
+    )
+
+
 def preview(df: DataFrame, columns: list[str], n: int = 5, order_by: list[str] | None = None) -> DataFrame:
     """Chosen columns of the first ``n`` rows in a given order."""
     out = df.select(*columns)

@@ -139,9 +139,7 @@ def daily_revenue_of_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sorted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver in a total order: date (NULL first), amount descending, index."""
-    return silver(spark, tables_dir).orderBy(
-        F.col("date").asc_nulls_first(), F.col("amount").desc_nulls_last(), F.col("index").asc()
-    )
+    return profile.sort_rows(silver(spark, tables_dir), [("date", True), ("amount", False), ("index", True)])
 
 
 def lines_on_day(spark: SparkSession, tables_dir: str, day: str = "04-07-22") -> DataFrame:

@@ -14,6 +14,22 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False
+) -> DataFrame:
+    """Batch scan of CSV files with a header. Without a schema every column is
+    text unless ``infer`` asks Spark to sample types (an extra pass over the data).
+    Quotes are doubled inside quoted fields, and white space is kept."""
+    reader = spark.read.options(
+        header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    )
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif infer:
+        reader = reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
 def read_table(
     spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None
 ) -> DataFrame:

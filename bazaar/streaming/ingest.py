@@ -71,6 +71,23 @@ def stream_landed_files(
     )
 
 
+def add_lineage(df: DataFrame) -> DataFrame:
+    """Adds ``ingest_timestamp`` (one value per micro-batch) and ``source_file`` (the
+    file name each row was read from) to a file-source DataFrame."""
+    return df.withColumns(
+        {"ingest_timestamp": F.current_timestamp(), "source_file": file_name_of(F.col("_metadata.file_path"))}
+    )
+
+
+def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True):
+    """Append every micro-batch of a streaming DataFrame to a table with Spark's
+    exactly-once file sink; returns the started query."""
+    writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

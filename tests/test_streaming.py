@@ -119,3 +119,18 @@ def test_empty_landing_zone_ingests_nothing(spark, scratch):
     os.makedirs(f"{scratch}/landing", exist_ok=True)
     report = ingest(spark, scratch)
     assert report.batches == ()
+
+
+def test_plain_append_stream_with_lineage(spark, scratch):
+    from bazaar.sources.tables import read_csv
+    from bazaar.streaming.ingest import add_lineage, append_stream
+
+    write_file(f"{scratch}/landing/1", "sales_a.csv", [line(0), line(1)])
+    schema = read_csv(spark, f"{scratch}/landing/1").schema
+    stream = spark.readStream.schema(schema).options(header="true", quote='"', escape='"').csv(f"{scratch}/landing/*")
+    query = append_stream(add_lineage(stream), f"{scratch}/out", f"{scratch}/out_checkpoint")
+    query.awaitTermination(300)
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.count() == 2
+    assert {r.source_file for r in out.select("source_file").collect()} == {"sales_a.csv"}
+    assert read_csv(spark, f"{scratch}/landing/1", infer=True).schema["index"].dataType.simpleString() == "int"
