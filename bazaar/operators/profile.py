@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,8 +237,7 @@ def distinct_values(df: DataFrame, column: str, limit: int = 10) -> DataFrame:
 
 
 def _single_order(*cols):
-    from pyspark.sql import Window
-
+    """Ordering for ranking an already-limited handful of rows."""
     return Window.orderBy(*cols)
 
 
