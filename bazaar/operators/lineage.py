@@ -43,11 +43,17 @@ def lines_per_delivery(lines: DataFrame) -> DataFrame:
 def first_delivery_flags(deliveries: DataFrame) -> DataFrame:
     """Marks the earliest delivery of each file name (ties: lowest file_id).
 
-    The manifest has one row per delivery, and a name is delivered only a few
-    times, so the window's groups stay tiny.
+    The earliest delivery per name is a partial aggregate, joined back to the
+    manifest, so a name delivered very many times never gathers its
+    deliveries in one task.
     """
-    w = Window.partitionBy("file_name").orderBy(F.col("landed_at").asc(), F.col("file_id").asc())
-    return deliveries.withColumn("ingested", F.row_number().over(w) == 1)
+    firsts = deliveries.groupBy("file_name").agg(F.min(F.struct("landed_at", "file_id")).alias("_first"))
+    firsts = broadcast_if_small(firsts.select("file_name", F.col("_first.file_id").alias("_first_id")))
+    return (
+        deliveries.join(firsts, "file_name", "left")
+        .withColumn("ingested", F.coalesce(F.col("file_id") == F.col("_first_id"), F.lit(False)))
+        .drop("_first_id")
+    )
 
 
 def ingest_reconciliation(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
@@ -77,7 +83,11 @@ def rows_per_source_file(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _run_windows(runs: DataFrame) -> DataFrame:
-    """Each run with the start of the run before it (NULL for the first)."""
+    """Each run with the start of the run before it (NULL for the first).
+
+    The run log has one row per start of the ingest job (a few a day), so one
+    ordered window over all of it stays small.
+    """
     w = Window.orderBy("run_id")
     return runs.select("run_id", "started_at", F.lag("started_at").over(w).alias("prev_started_at"))
 

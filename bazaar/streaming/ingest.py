@@ -23,9 +23,9 @@ Guarantees:
 from __future__ import annotations
 
 import datetime as dt
-import json
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,35 +88,25 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet
     return writer.start(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _read_registry(spark: SparkSession, root: str) -> DataFrame | None:
+    """The ingested-files registry, or None before the first batch wrote it."""
+    try:
+        return spark.read.schema(REGISTRY_SCHEMA).json(root)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 REGISTRY_SCHEMA = "source_file string, file_path string, file_time timestamp, ingest_batch bigint"
 
 
 def _write_registry(spark: SparkSession, root: str, batch_id: int, entries: list[tuple]) -> None:
-    """Record the files one micro-batch ingested as a small JSON-lines file,
-    ``<root>/ingest_batch=<id>/files.json``, replaced whole on a replay.
-
-    The entries are this batch's file list (at most ``maxFilesPerTrigger``
-    rows), so the driver writes them through the Hadoop file system directly
-    instead of starting a job for a few hundred bytes.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/ingest_batch={batch_id}/files.json")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    body = "".join(
-        json.dumps({"source_file": name, "file_path": file_path, "file_time": when.isoformat()}) + "\n"
-        for name, file_path, when in entries
-    )
-    out = fs.create(path, True)
-    try:
-        out.write(bytearray(body.encode("utf-8")))
-    finally:
-        out.close()
+    """Record the files one micro-batch ingested under ``<root>/ingest_batch=<id>``,
+    replaced whole when the batch is replayed. ``entries`` is this batch's file
+    list (at most ``maxFilesPerTrigger`` rows), written as one small file."""
+    rows = spark.createDataFrame(entries, "source_file string, file_path string, file_time timestamp")
+    rows.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/ingest_batch={batch_id}")
 
 
 @dataclass
@@ -150,11 +140,11 @@ class BronzeWriter:
             if f.source_file not in first or (f._file_time, f._file) < (first[f.source_file]._file_time, first[f.source_file]._file):
                 first[f.source_file] = f
         taken = set()
-        if first and path_exists(spark, self.registry_path):
+        registry = _read_registry(spark, self.registry_path) if first else None
+        if registry is not None:
             taken = {
                 r[0]
-                for r in spark.read.schema(REGISTRY_SCHEMA)
-                .json(self.registry_path)
+                for r in registry
                 .where((F.col("ingest_batch") < F.lit(batch_id)) & F.col("source_file").isin(list(first)))
                 .select("source_file")
                 .distinct()
