@@ -230,6 +230,11 @@ def category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.spelling_variants(raw_report(spark, tables_dir), "category")
 
 
+def state_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ship-state spellings that differ only in case or outer spaces."""
+    return profile.spelling_variants(raw_report(spark, tables_dir), "ship_state")
+
+
 def distinct_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.distinct_values(raw_report(spark, tables_dir), "date", 10)
 

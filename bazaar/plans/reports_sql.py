@@ -443,3 +443,4 @@ CATEGORY_VARIANTS = """WITH c AS (
 SELECT category_key, category, "rows" FROM c
 WHERE category_key IN (SELECT category_key FROM c GROUP BY 1 HAVING count(*) > 1)
 ORDER BY category_key, "rows" DESC, category"""
+STATE_VARIANTS = CATEGORY_VARIANTS.replace("category", "ship_state")

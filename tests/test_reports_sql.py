@@ -64,6 +64,7 @@ PAIRS = {
     "day_export": (p.day_export, q.EXPORT_BY_DAY),
     "layer_counts": (p.layer_counts, q.LAYER_RECONCILIATION),
     "category_variants": (r.category_variants, q.CATEGORY_VARIANTS),
+    "state_variants": (r.state_variants, q.STATE_VARIANTS),
 }
 
 
