@@ -24,6 +24,7 @@ from bazaar.functions import (
     money,
     revenue_class,
     round_money,
+    utc_date,
 )
 
 GOLD_MEASURES = ("total_revenue", "total_qty", "unique_orders", "order_lines")
@@ -161,3 +162,20 @@ def cancellation_by_category(silver: DataFrame) -> DataFrame:
             "cancelled_revenue"
         ),
     )
+
+
+def landing_day_revenue(lines: DataFrame) -> DataFrame:
+    """Lines, revenue and late lines per UTC landing day of silver lines that carry
+    ``landed_at``; a line is late when it landed more than one day after its
+    order date (lines without an order date are never late)."""
+    day = utc_date("landed_at")
+    late = F.datediff(day, F.col("date")) > 1
+    return (
+        lines.groupBy(day.alias("landing_day"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            round_money(F.sum(money("amount"))).alias("total_revenue"),
+            F.count_if(late).alias("late_lines"),
+        )
+        .orderBy("landing_day")
+    )

@@ -8,6 +8,8 @@ queries clean the earliest delivery of each file first.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +109,18 @@ def cancellation_by_category_report(spark: SparkSession, tables_dir: str) -> Dat
     return marts.cancellation_by_category(silver(spark, tables_dir, ["category", "status", "amount"]))
 
 
+def revenue_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver lines by the UTC day their surviving row landed: lines, revenue, and
+    lines that landed more than one day after their order date."""
+    spec = dataclasses.replace(
+        clean.SALES_SPEC,
+        drop=tuple(c for c in clean.SALES_SPEC.drop if c != "landed_at"),
+        columns=(*clean.SALES_SPEC.columns, "landed_at"),
+    )
+    rows = clean.silver_rows(bronze(spark, tables_dir), spec, columns=["date", "order_id", "amount", "landed_at"])
+    return marts.landing_day_revenue(rows)
+
+
 # ---- silver variants ---------------------------------------------------------
 
 

@@ -444,3 +444,12 @@ SELECT category_key, category, "rows" FROM c
 WHERE category_key IN (SELECT category_key FROM c GROUP BY 1 HAVING count(*) > 1)
 ORDER BY category_key, "rows" DESC, category"""
 STATE_VARIANTS = CATEGORY_VARIANTS.replace("category", "ship_state")
+REVENUE_BY_LANDING_DAY = (
+    f"WITH {_BRONZE},\n{_TYPED},\n"
+    "latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, sku ORDER BY \"index\") AS rn "
+    "FROM typed) WHERE rn = 1)\n"
+    "SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_day, count(*) AS lines, "
+    f"{_REV} AS total_revenue, "
+    "count(*) FILTER (WHERE CAST(timezone('UTC', landed_at) AS DATE) - \"date\" > 1) AS late_lines "
+    "FROM latest GROUP BY 1 ORDER BY 1"
+)

@@ -65,6 +65,7 @@ PAIRS = {
     "layer_counts": (p.layer_counts, q.LAYER_RECONCILIATION),
     "category_variants": (r.category_variants, q.CATEGORY_VARIANTS),
     "state_variants": (r.state_variants, q.STATE_VARIANTS),
+    "revenue_by_landing_day": (r.revenue_by_landing_day, q.REVENUE_BY_LANDING_DAY),
 }
 
 
