@@ -7,6 +7,7 @@ wrote; any failure raises instead of being logged and ignored.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -98,9 +99,13 @@ def read_category(spark: SparkSession, path: str, category: str) -> DataFrame:
 def gold_publish(spark: SparkSession, silver: DataFrame, layout: Layout) -> DataFrame:
     """Build, overwrite and verify the three gold tables; one row per table with the
     rows written and read back. A count that differs raises."""
-    reports: list[tuple[str, WriteReport]] = []
-    for name, build in GOLD_TABLES.items():
-        reports.append((name, write_verified(build(silver), layout.gold(name))))
+    # The three tables are small, independent jobs over the same input; they are
+    # submitted together so the cluster runs them side by side.
+    with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
+        futures = {
+            name: pool.submit(write_verified, build(silver), layout.gold(name)) for name, build in GOLD_TABLES.items()
+        }
+        reports: list[tuple[str, WriteReport]] = [(name, f.result()) for name, f in futures.items()]
     return spark.createDataFrame(
         [(n, r.rows_written, r.rows_read) for n, r in reports],
         "gold_table string, rows_written bigint, rows_read bigint",
