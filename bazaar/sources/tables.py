@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,29 @@ def read_table(
     return reader.load(path)
 
 
+def _location(uri: str) -> tuple[str, str]:
+    parts = urlparse(uri)
+    return parts.netloc, parts.path.rstrip("/")
+
+
+def refuse_self_overwrite(df: DataFrame, path: str) -> None:
+    """Raise when ``df`` reads files under ``path``.
+
+    Overwriting a path-based table first deletes its files, so a plan that
+    reads the same table would destroy it before reading it. The check uses the
+    file list Spark already built while planning the scan.
+    """
+    target_host, target = _location(path)
+    for uri in df.inputFiles():
+        host, file_path = _location(uri)
+        if (not target_host or host == target_host) and (file_path == target or file_path.startswith(target + "/")):
+            raise ValueError(f"refusing to overwrite {path}: the data being written is read from it")
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a table, so a rerun does not add rows. Spark refuses to overwrite a
-    path the same plan reads from."""
+    """Replace a table, so a rerun does not add rows. A plan that reads the target
+    itself is refused."""
+    refuse_self_overwrite(df, path)
     df.write.format(fmt).mode("overwrite").save(path)
 
 
@@ -51,7 +72,9 @@ def overwrite_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "p
 
     Rows are rebalanced on the partition columns first, so each folder gets few
     files, while adaptive execution splits a dominant value over several tasks.
+    A plan that reads the target itself is refused.
     """
+    refuse_self_overwrite(df, path)
     df.hint("rebalance", *by).write.format(fmt).mode("overwrite").partitionBy(*by).save(path)
 
 
