@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it.
 
     The count is one cheap job over an already-aggregated table. Above the
     limit the table is returned as is and the join shuffles both sides, where
     adaptive execution still handles skewed keys.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    return F.broadcast(df) if df.count() <= limit else df
