@@ -91,3 +91,14 @@ def test_status_and_flags(spark):
     assert one(spark, b2b_flag, "yes") is None
     assert one(spark, day_key, "04-07-22") == "04_07_22"
     assert one(spark, day_key, "2022/04 31") == "2022_04_31"
+
+
+def test_normalize_columns_renames_once_and_rejects_collisions(spark):
+    from bazaar.operators.clean import normalize_columns
+
+    df = spark.createDataFrame([(1, "a", "b")], ["index", "Order ID", "Sales Channel "])
+    assert normalize_columns(df).columns == ["index", "order_id", "sales_channel"]
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], ["Order ID", "order-id"]))
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1,)], ["--"]))
