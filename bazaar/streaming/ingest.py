@@ -14,8 +14,9 @@ Guarantees:
   taken are kept in a small registry next to the stream's checkpoint, one row
   per file.
 * **Retries are idempotent.** Each micro-batch overwrites its own
-  ``ingest_batch=<id>`` folder of bronze and of the registry, so a batch
-  replayed after a failure replaces its own output instead of adding to it.
+  ``ingest_batch=<id>`` folder of bronze, so a batch replayed after a failure
+  replaces its own output instead of adding to it; registry entries carry
+  their batch id, and a replay ignores those of its own earlier attempt.
 * **Lineage.** ``source_file`` is the delivered file name, ``ingest_timestamp``
   the time the micro-batch was written, one value per micro-batch.
 """
@@ -102,11 +103,19 @@ REGISTRY_SCHEMA = "source_file string, file_path string, file_time timestamp, in
 
 
 def _write_registry(spark: SparkSession, root: str, batch_id: int, entries: list[tuple]) -> None:
-    """Record the files one micro-batch ingested under ``<root>/ingest_batch=<id>``,
-    replaced whole when the batch is replayed. ``entries`` is this batch's file
-    list (at most ``maxFilesPerTrigger`` rows), written as one small file."""
-    rows = spark.createDataFrame(entries, "source_file string, file_path string, file_time timestamp")
-    rows.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/ingest_batch={batch_id}")
+    """Append the files one micro-batch ingested to the registry folder.
+
+    Entries carry their ``ingest_batch``; a replayed batch ignores entries of
+    its own id, so appending again after a failed attempt is harmless.
+    ``entries`` is this batch's file list (at most ``maxFilesPerTrigger`` rows).
+    """
+    if not entries:
+        return
+    rows = spark.createDataFrame(
+        [(*e, batch_id) for e in entries],
+        "source_file string, file_path string, file_time timestamp, ingest_batch bigint",
+    )
+    rows.coalesce(1).write.mode("append").json(root)
 
 
 @dataclass
@@ -139,13 +148,14 @@ class BronzeWriter:
         for f in files:
             if f.source_file not in first or (f._file_time, f._file) < (first[f.source_file]._file_time, first[f.source_file]._file):
                 first[f.source_file] = f
-        taken = set()
         registry = _read_registry(spark, self.registry_path) if first else None
+        taken = set()
         if registry is not None:
             taken = {
                 r[0]
-                for r in registry
-                .where((F.col("ingest_batch") < F.lit(batch_id)) & F.col("source_file").isin(list(first)))
+                for r in registry.where(
+                    (F.col("ingest_batch") < F.lit(batch_id)) & F.col("source_file").isin(list(first))
+                )
                 .select("source_file")
                 .distinct()
                 .collect()
