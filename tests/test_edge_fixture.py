@@ -105,3 +105,14 @@ def test_address_rules(spark):
     filled = {r["index"]: r for r in clean.fill_missing_address(s).collect()}
     assert filled[4].ship_state == "UNKNOWN" and filled[4].ship_postal_code == "UNKNOWN"
     assert 4 not in {r["index"] for r in clean.drop_missing_address(s).collect()}
+
+
+def test_same_silver_with_ansi_on_and_off(spark):
+    results = {}
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            results[ansi] = sorted(map(tuple, silver(spark).collect()), key=repr)
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    assert results["true"] == results["false"]
