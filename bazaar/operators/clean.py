@@ -209,20 +209,31 @@ def _failures() -> list[tuple[str, Column]]:
     ]
 
 
+def _any_failure() -> Column:
+    failed = None
+    for _, cond in _failures():
+        failed = cond if failed is None else failed | cond
+    return failed
+
+
+def _reasons() -> Column:
+    """Failing column names in check order; NULL names are skipped by ``concat_ws``,
+    so no lambda (and no code-generation fallback) is needed."""
+    return F.split(F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in _failures()]), ",")
+
+
 def with_rejection_reasons(bronze: DataFrame) -> DataFrame:
-    """Adds ``reasons``: the columns whose non-null text does not fit its type."""
-    reasons = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in _failures()]),
-        lambda x: x.isNotNull(),
-    )
-    return bronze.withColumn("reasons", reasons)
+    """Adds ``reasons``: the columns whose non-null text does not fit its type
+    (empty when every value fits)."""
+    return bronze.withColumn("reasons", F.when(_any_failure(), _reasons()).otherwise(F.array().cast("array<string>")))
 
 
 def split_malformed(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC) -> tuple[DataFrame, DataFrame]:
     """Split bronze into (accepted, rejected). Accepted rows are typed as silver
     but not deduplicated; rejected rows keep their text and carry ``reasons``.
-    Every row goes to exactly one side."""
-    tagged = with_rejection_reasons(bronze)
-    rejected = tagged.where(F.size("reasons") > 0)
-    accepted = type_report(tagged.where(F.size("reasons") == 0).drop("reasons"), spec)
+    Every row goes to exactly one side: the sides are a test and its negation,
+    both plain boolean expressions."""
+    failed = _any_failure()
+    rejected = bronze.where(failed).withColumn("reasons", _reasons())
+    accepted = type_report(bronze.where(~failed), spec)
     return accepted, rejected
