@@ -25,7 +25,7 @@ def header_drift_check(deliveries: DataFrame, expected: list[str] = REPORT_COLUM
     and whether they are the standard names once each in any order."""
     cols = header_columns()
     want = F.array(*[F.lit(c) for c in expected])
-    same = (F.size(cols) == len(expected)) & (F.array_sort(cols) == F.array(*[F.lit(c) for c in sorted(expected)]))
+    same = (F.size(cols) == len(expected)) & (F.sort_array(cols) == F.array(*[F.lit(c) for c in sorted(expected)]))
     return deliveries.select(
         "file_id",
         "file_name",
