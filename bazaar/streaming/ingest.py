@@ -54,16 +54,29 @@ def tag_source_system(df: DataFrame, name: str = "sales_report") -> DataFrame:
 
 
 def stream_landed_files(
-    spark: SparkSession, landing_path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+    spark: SparkSession,
+    landing_path: str,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+    max_file_age: str | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of every line of every CSV file landing under ``landing_path``
-    (a folder or glob), as 22 text cells plus the file's path and modification time."""
+    (a folder or glob), as 22 text cells plus the file's path and modification time.
+
+    After the first batch, Spark's file source skips files whose modification
+    time is older than the newest file seen minus ``maxFileAge`` (7 days unless
+    ``max_file_age`` says otherwise, e.g. "90d"); raise it before backfilling
+    old files that keep their original times.
+    """
     cells = [f"_c{i}" for i in range(WIDTH)]
-    return (
+    reader = (
         spark.readStream.schema(positional_text_schema(WIDTH))
         .options(**CSV_READ_OPTIONS)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .csv(landing_path)
+    )
+    if max_file_age is not None:
+        reader = reader.option("maxFileAge", max_file_age)
+    return (
+        reader.csv(landing_path)
         .select(
             *cells,
             F.col("_metadata.file_path").alias("_file"),
@@ -197,11 +210,12 @@ def start_ingest(
     bronze_path: str,
     checkpoint: str,
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+    max_file_age: str | None = None,
 ) -> tuple[StreamingQuery, BronzeWriter]:
     """Start the ingest stream on everything landed now, then stop by itself."""
     writer = BronzeWriter(bronze_path, f"{checkpoint.rstrip('/')}/ingested_files")
     query = (
-        stream_landed_files(spark, landing_path, max_files_per_trigger)
+        stream_landed_files(spark, landing_path, max_files_per_trigger, max_file_age)
         .writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -217,6 +231,7 @@ def ingest_available(
     checkpoint: str,
     timeout: float | None = None,
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+    max_file_age: str | None = None,
 ) -> IngestReport:
     """Ingest every file landed so far and return once it is done.
 
@@ -224,7 +239,7 @@ def ingest_available(
     again and names already ingested are skipped. Raises if the stream fails or
     the timeout (seconds) expires first.
     """
-    query, writer = start_ingest(spark, landing_path, bronze_path, checkpoint, max_files_per_trigger)
+    query, writer = start_ingest(spark, landing_path, bronze_path, checkpoint, max_files_per_trigger, max_file_age)
     try:
         finished = query.awaitTermination(timeout) if timeout is not None else query.awaitTermination()
         if timeout is not None and not finished:

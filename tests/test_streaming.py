@@ -134,3 +134,15 @@ def test_plain_append_stream_with_lineage(spark, scratch):
     assert out.count() == 2
     assert {r.source_file for r in out.select("source_file").collect()} == {"sales_a.csv"}
     assert read_csv(spark, f"{scratch}/landing/1", infer=True).schema["index"].dataType.simpleString() == "int"
+
+
+@pytest.mark.parametrize("max_file_age, expected", [(None, 1), ("90d", 2)])
+def test_old_backfilled_files_need_a_longer_file_age(spark, scratch, max_file_age, expected):
+    now = time.time()
+    write_file(f"{scratch}/landing/1", "sales_new.csv", [line(0)], mtime=now)
+    ingest_available(spark, f"{scratch}/landing/*/*", f"{scratch}/bronze", f"{scratch}/checkpoint",
+                     timeout=300, max_file_age=max_file_age)
+    write_file(f"{scratch}/landing/2", "sales_old.csv", [line(1, order="O-2")], mtime=now - 30 * 86400)
+    ingest_available(spark, f"{scratch}/landing/*/*", f"{scratch}/bronze", f"{scratch}/checkpoint",
+                     timeout=300, max_file_age=max_file_age)
+    assert bronze(spark, scratch).count() == expected
