@@ -19,7 +19,10 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception as err:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this session") from err
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
