@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -15,7 +18,8 @@ from tokenizers import Tokenizer
 
 from bazaar.llm.words import chunks
 
-CACHED_WORDS = 300_000
+# about 300 MB in each Python worker
+CACHED_WORDS = 1_500_000
 SEQUENCES_PER_TASK = 1 << 33
 
 PIECES = T.StructType(
@@ -30,25 +34,52 @@ PIECES = T.StructType(
 )
 
 
+# a word of Latin letters, which every normal form leaves alone, and a mark behind it
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+
+
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if it's
+    visible in Latin-1, else the next one from 256 on."""
+    visible = {*range(33, 127), *range(161, 256)} - {173}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 class WordTokenizer:
     """Token ids of texts, as packed little-endian 32-bit integers.
 
     For tokenizers that never join characters across a space or line feed. The
     texts are cut there, so each distinct word is encoded once and then looked up.
+
+    Plain words go straight to the tokenizer's model, which spares most of the time. That holds for
+    tokenizers that take lower-case letters as bytes; samples show whether this is one.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model, self.characters = self.tokenizer.model, str.maketrans(byte_characters())
         self.known: dict[str, bytes] = {}
+        samples = ["a", "Words", "Éàß,", "tokenization.", "ÿØ", "THE"]
+        self.plain = [self._model_ids(w) for w in samples] == [self._full_ids(w) for w in samples]
+
+    def _full_ids(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _model_ids(self, word: str) -> bytes | None:
+        if not (found := PLAIN_WORD(word)):
+            return None
+        parts = [part.encode().decode("latin-1").translate(self.characters) for part in (found[1].lower(), found[2]) if part]
+        return array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split, known = [text.replace("\n", " ").split(" ") for text in texts], self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = list(set().union(*split).difference(known))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for word in set().union(*split).difference(known):
+            known[word] = (self._model_ids(word) if self.plain else None) or self._full_ids(word)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
