@@ -109,14 +109,15 @@ def _alike(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "sign_a", "sign_b").mapInArrow(compare, "a long, b long")
 
 
-def similar_links(signed: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that join the similar documents of ``signed(id, signature)``, whose signatures all differ.
+def similar_groups(signed: DataFrame, similarity: float) -> DataFrame:
+    """``node, component``: which documents of ``signed(id, signature)`` are linked by similar pairs.
+    The signatures must all differ. Documents without any link are left out.
 
     Documents that agree in a whole band of their signature share a bucket. Comparing all
-    pairs of a bucket would take the square of its size, so its members are compared with a
-    few centres instead. Members like none of the centres meet again with twice as many
-    centres, until no bucket has two of them left. As every document lies in many buckets
-    with other centres, a link is missed only if all of them miss it.
+    pairs of a bucket would take the square of its size, so its members are compared with a few
+    centres. Links found in all buckets are then joined to groups. Of each bucket, the centres are done, as they
+    have met everyone in it, and of each group one other member goes on. What is left
+    of the buckets meets again, with twice as many centres, until no bucket has two members.
     """
     width = 2 * BAND_ROWS
     bands = F.transform(
@@ -124,24 +125,24 @@ def similar_links(signed: DataFrame, similarity: float) -> DataFrame:
         lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * width + 1, F.lit(width))),
     )
     members = signed.where(F.length("signature") > 0).select("id", F.explode(bands).alias("bucket"))
-    links, centres = None, 2
+    links = signed.sparkSession.createDataFrame([], "a long, b long")
+    groups, centres = signed.sparkSession.createDataFrame([], "node long, component long"), 2
     while True:
         # the smallest id after flipping some bits is another member for each mask
         masks = [i * int(GOLDEN) % (1 << 62) for i in range(centres)]
         lowest = [F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks]
         chosen = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.array(*lowest).alias("centres"))
         chosen = chosen.where("n > 1").select("bucket", F.array_distinct("centres").alias("centres"))
-        met = members.join(chosen, "bucket").select("bucket", "id", F.explode("centres").alias("centre")).checkpoint()
+        met = members.join(chosen, "bucket").checkpoint()
         if met.isEmpty():
-            break
-        a, b = F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")
-        alike = _alike(met.where("id != centre").select(a, b).distinct(), signed, similarity).checkpoint()
-        links = alike if links is None else links.unionByName(alike)
-        settled = met.select("bucket", "id", a, b).join(alike, ["a", "b"], "left_semi").select("bucket", "id")
-        settled = settled.unionByName(met.where("id = centre").select("bucket", "id"))
-        members = met.select("bucket", "id").distinct().join(settled, ["bucket", "id"], "left_anti")
-        centres = min(2 * centres, 64)
-    return signed.sparkSession.createDataFrame([], "a long, b long") if links is None else links
+            return groups
+        pairs = met.select("id", F.explode("centres").alias("centre")).where("id != centre")
+        pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+        links = links.unionByName(_alike(pairs, signed, similarity)).checkpoint()
+        groups = connected_components(links)
+        rest = met.where(~F.array_contains("centres", F.col("id"))).join(groups, F.col("id") == F.col("node"), "left")
+        rest = rest.groupBy("bucket", F.coalesce("component", "id").alias("group")).agg(F.min("id").alias("id"))
+        members, centres = rest.select("id", "bucket"), min(2 * centres, 64)
 
 
 def near_duplicates(
@@ -159,7 +160,7 @@ def near_duplicates(
     """
     signed = signatures(docs, id_col, text_col, shingle).checkpoint()
     merged = signed.groupBy("signature").agg(F.min("id").alias("id")).checkpoint()
-    classes = connected_components(similar_links(merged, similarity))
+    classes = similar_groups(merged, similarity)
     classes = merged.select("id", F.md5("signature").alias("digest")).join(
         classes.withColumnRenamed("node", "id"), "id", "left"
     )
