@@ -60,7 +60,7 @@ def randomness(tokens: DataFrame) -> DataFrame:
     """``tokens`` with a text column ``token``, and its encoding, length band and p-value.
 
     The p-value is small where one of three tests speaks against a uniformly random string:
-    chi-squared on the use of the alphabet, the number of runs above and below its middle,
+    chi-squared on uneven use of the alphabet, the number of runs above and below its middle,
     and the correlation of neighbouring characters. The three share one error rate.
     A string of one kind of character only, such as a word or a number, has no encoding.
     """
@@ -90,7 +90,7 @@ def randomness(tokens: DataFrame) -> DataFrame:
     )
     serial = F.aggregate(products, F.lit(0.0), lambda a, b: a + b) / (spread * F.sqrt(F.col("n") - 1))
 
-    worst = F.least(*(normal_tail(z) for z in (chi, runs, serial)))
+    worst = F.least(*(normal_tail(z) for z in (F.greatest(chi, F.lit(0.0)), runs, serial)))
     return rows.select(
         *tokens.columns,
         "encoding",
