@@ -266,25 +266,17 @@ def top_groups(df: DataFrame, by: str, amount: Column, k: int = 15) -> DataFrame
 def crosstab_share(df: DataFrame, row: str, col: str) -> DataFrame:
     """Percentage of each ``col`` value within each ``row`` value; absent pairs are 0.
 
-    The pivot collects the distinct ``col`` values first, which Spark bounds by
-    ``spark.sql.pivotMaxValues``; no row-by-column cross product is built.
+    Rows are counted per pair first. The list of all ``col`` values comes from that small
+    table, as a subquery, and fills in the pairs that don't occur.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    values = [r[0] for r in kept.select(col).distinct().orderBy(col).limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values; too many to pivot")
-    if not values:
-        return df.sparkSession.createDataFrame(
-            [], T.StructType([T.StructField(row, T.StringType()), T.StructField(col, T.StringType()),
-                              T.StructField("share_pct", T.DoubleType())])
-        )
-    wide = kept.groupBy(row).pivot(col, values).count().na.fill(0, subset=values)
-    total = sum((F.col(f"`{v}`") for v in values), F.lit(0))
-    pairs = F.array(
-        *[F.struct(F.lit(v).alias(col), (F.lit(100.0) * F.col(f"`{v}`") / total).alias("share_pct")) for v in values]
-    )
-    return wide.select(row, F.inline(pairs))
+    counts = kept.groupBy(F.col(row).alias("r"), F.col(col).alias("c")).agg(F.count(F.lit(1)).alias("n"))
+    values = counts.agg(F.collect_set("c")).scalar()
+    found = F.map_from_entries(F.collect_list(F.struct("c", "n")))
+    rows = counts.groupBy("r").agg(F.sum("n").alias("total"), found.alias("found"))
+    pairs = rows.select("r", "total", "found", F.explode(values).alias("c"))
+    share = F.lit(100.0) * F.coalesce(F.try_element_at("found", F.col("c")), F.lit(0)) / F.col("total")
+    return pairs.select(F.col("r").alias(row), F.col("c").alias(col), share.alias("share_pct"))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 40) -> DataFrame:

@@ -10,13 +10,13 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.operators import clean, marts
-from bazaar.sources.tables import WriteReport, read_partition, write_verified
-from bazaar.streaming.ingest import IngestReport, ingest_available
+from bazaar.sources.tables import WriteReport, read_partition, unmark_empty, write_verified
+from bazaar.streaming.ingest import MAX_FILE_AGE, IngestReport, ingest_available
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +57,13 @@ class Layout:
         return f"{self.root}/gold/{name}"
 
 
-def bronze_ingest(spark: SparkSession, landing: str, layout: Layout, timeout: float | None = None) -> IngestReport:
+def bronze_ingest(
+    spark: SparkSession, landing: str, layout: Layout, timeout: float | None = None, max_file_age: str = MAX_FILE_AGE
+) -> IngestReport:
     """Landing files to bronze, then stop once every landed file is in."""
-    return ingest_available(spark, landing, layout.bronze, layout.bronze_checkpoint, timeout)
+    return ingest_available(
+        spark, landing, layout.bronze, layout.bronze_checkpoint, timeout, max_file_age=max_file_age
+    )
 
 
 @dataclass(frozen=True)
@@ -76,19 +80,17 @@ def silver_clean(bronze: DataFrame, path: str, spec: clean.CleaningSpec = clean.
     """Type, fill and deduplicate bronze, overwrite silver partitioned by category,
     and report the bronze count, the silver count read back and rows removed.
 
-    The bronze count is observed on the write's own input, so bronze is read
-    once."""
-    seen = Observation("bronze")
-    observed = bronze.observe(seen, F.count(F.lit(1)).alias("rows"))
-    report = write_verified(clean.silver_rows(observed, spec), path, partition_by=list(spec.partition_by))
-    bronze_rows = int(seen.get["rows"])
+    Bronze is counted by itself, which reads no column of a stored table."""
+    report = write_verified(clean.silver_rows(bronze, spec), path, partition_by=list(spec.partition_by))
+    bronze_rows = bronze.count()
     result = SilverReport(bronze_rows, report.rows_read)
     log.info("silver %s: bronze %d, silver %d, removed %d", path, bronze_rows, result.silver_rows, result.removed)
     return result
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(silver_schema()).parquet(path).select(*clean.SALES_SPEC.columns)
+    stored = spark.read.schema(silver_schema()).parquet(path).select(*clean.SALES_SPEC.columns)
+    return stored.withColumns({c: unmark_empty(F.col(c)) for c in clean.SALES_SPEC.partition_by})
 
 
 def read_category(spark: SparkSession, path: str, category: str) -> DataFrame:
@@ -116,14 +118,20 @@ def read_gold(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     return spark.read.parquet(layout.gold(name))
 
 
-def run_pipeline(spark: SparkSession, landing: str, layout: Layout, landed_rows: int | None = None) -> DataFrame:
+def run_pipeline(
+    spark: SparkSession,
+    landing: str,
+    layout: Layout,
+    landed_rows: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+) -> DataFrame:
     """Ingestion, cleaning and gold publication in order, with one row count per layer.
 
     ``landed_rows`` is the number of lines delivered to the landing zone, when
     the caller knows it; bronze, silver and gold counts are of the tables as
     written and read back.
     """
-    bronze_ingest(spark, landing, layout)
+    bronze_ingest(spark, landing, layout, max_file_age=max_file_age)
     bronze = spark.read.parquet(layout.bronze)
     silver_report = silver_clean(bronze, layout.silver)
     silver = read_silver(spark, layout.silver)
@@ -149,10 +157,9 @@ class QuarantineReport:
 def quarantine_split(bronze: DataFrame, accepted_path: str, rejected_path: str) -> QuarantineReport:
     """Write rows that fit their types onward and the others, with reasons, to a
     quarantine table; every bronze row goes to exactly one side."""
-    seen = Observation("bronze")
-    accepted, rejected = clean.split_malformed(bronze.observe(seen, F.count(F.lit(1)).alias("rows")))
+    accepted, rejected = clean.split_malformed(bronze)
     good = write_verified(accepted, accepted_path)
-    total = int(seen.get["rows"])
+    total = bronze.count()
     bad = write_verified(rejected, rejected_path)
     if good.rows_read + bad.rows_read != total:
         raise RuntimeError(

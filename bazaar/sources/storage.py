@@ -26,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="bazaar-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -25,7 +25,8 @@ def read_csv(
         header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     )
     if schema is not None:
-        reader = reader.schema(schema)
+        # a header in another order than the schema fails instead of swapping values
+        reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
@@ -67,15 +68,34 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+# Folder names can't tell empty text from NULL, so empty partition values are stored under this name.
+EMPTY_PARTITION = "__EMPTY__"
+
+
+def mark_empty(value: Column) -> Column:
+    return F.when(value == "", F.lit(EMPTY_PARTITION)).otherwise(value)
+
+
+def unmark_empty(value: Column) -> Column:
+    return F.when(value == EMPTY_PARTITION, F.lit("")).otherwise(value)
+
+
+def _partitioned(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rows dealt out by partition value, with empty text marked."""
+    texts = [name for name, kind in df.dtypes if name in by and kind == "string"]
+    return df.withColumns({name: mark_empty(F.col(name)) for name in texts}).hint("rebalance", *by)
+
+
 def overwrite_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Replace a whole table with one folder per value of ``by`` (NULL included).
 
     Rows are rebalanced on the partition columns first, so each folder gets few
     files, while adaptive execution splits a dominant value over several tasks.
+    Empty text is stored as ``EMPTY_PARTITION``; ``unmark_empty`` restores it.
     A plan that reads the target itself is refused.
     """
     refuse_self_overwrite(df, path)
-    df.hint("rebalance", *by).write.format(fmt).mode("overwrite").partitionBy(*by).save(path)
+    _partitioned(df, by).write.format(fmt).mode("overwrite").partitionBy(*by).save(path)
 
 
 def read_partition(
@@ -88,8 +108,10 @@ def read_partition(
 ) -> DataFrame:
     """Rows of one partition value. The equality reaches the file listing as a
     partition filter, so the other values' folders are never opened."""
-    cond: Column = F.col(column).isNull() if value is None else F.col(column) == F.lit(value)
-    return read_table(spark, path, fmt, schema).where(cond)
+    stored = EMPTY_PARTITION if value == "" else value
+    cond: Column = F.col(column).isNull() if value is None else F.col(column) == F.lit(stored)
+    found = read_table(spark, path, fmt, schema).where(cond)
+    return found.withColumn(column, F.lit("")) if value == "" else found
 
 
 @dataclass(frozen=True)
@@ -107,15 +129,15 @@ def write_verified(
 ) -> WriteReport:
     """Overwrite a table, read it back and compare row counts.
 
-    The written count is observed on the write itself (no second pass over the
-    input); the read count comes from the table as stored. A difference raises.
+    The written count is observed on the write itself, after the last shuffle, so
+    tasks that Spark repeats before it aren't counted twice. The read count comes
+    from the table as stored. A difference raises.
     """
+    refuse_self_overwrite(df, path)
     obs = Observation("write")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
-        overwrite_partitioned(observed, path, partition_by, fmt)
-    else:
-        overwrite_table(observed, path, fmt)
+    dealt = _partitioned(df, partition_by) if partition_by else df
+    writer = dealt.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite")
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
     written = int(obs.get["rows"])
     read = df.sparkSession.read.format(fmt).load(path).count()
     if written != read:

@@ -35,6 +35,7 @@ from bazaar.functions import file_name_of
 from bazaar.schema import REPORT_COLUMNS, positional_text_schema
 from bazaar.sources.report_csv import (
     CSV_READ_OPTIONS,
+    READ_CELLS,
     WIDTH,
     align_by_header,
     check_header_rows,
@@ -43,6 +44,11 @@ from bazaar.sources.report_csv import (
 
 BRONZE_COLUMNS = [*REPORT_COLUMNS, "source_file", "ingest_timestamp"]
 
+# Spark's file source passes over files this much older than the newest one it has
+# seen. A long age keeps old deliveries that arrive late; in return the stream remembers
+# the names of all files it has read, about 200 bytes each in the driver and the checkpoint.
+MAX_FILE_AGE = "36500d"
+
 # Files taken per micro-batch; bounds the per-batch header table that is
 # broadcast to the tasks reading the batch.
 MAX_FILES_PER_TRIGGER = 1000
@@ -57,28 +63,22 @@ def stream_landed_files(
     spark: SparkSession,
     landing_path: str,
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
-    max_file_age: str | None = None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """A streaming DataFrame of every line of every CSV file landing under ``landing_path``
-    (a folder or glob), as 22 text cells plus the file's path and modification time.
+    (a folder or glob), as text cells plus the file's path and modification time.
 
-    After the first batch, Spark's file source skips files whose modification
-    time is older than the newest file seen minus ``maxFileAge`` (7 days unless
-    ``max_file_age`` says otherwise, e.g. "90d"); raise it before backfilling
-    old files that keep their original times.
+    Files older than the newest one seen by more than ``max_file_age`` are skipped after the
+    first batch. A shorter age bounds what the stream has to remember.
     """
-    cells = [f"_c{i}" for i in range(WIDTH)]
-    reader = (
-        spark.readStream.schema(positional_text_schema(WIDTH))
+    return (
+        spark.readStream.schema(positional_text_schema(WIDTH + 1))
         .options(**CSV_READ_OPTIONS)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
-    )
-    if max_file_age is not None:
-        reader = reader.option("maxFileAge", max_file_age)
-    return (
-        reader.csv(landing_path)
+        .option("maxFileAge", max_file_age)
+        .csv(landing_path)
         .select(
-            *cells,
+            *READ_CELLS,
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_modification_time").alias("_file_time"),
         )
@@ -200,8 +200,10 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 @dataclass(frozen=True)
 class IngestReport:
+    """The micro-batches of one run, and the lines they added to bronze."""
+
     batches: tuple[int, ...]
-    input_rows: int
+    rows: int
 
 
 def start_ingest(
@@ -210,7 +212,7 @@ def start_ingest(
     bronze_path: str,
     checkpoint: str,
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
-    max_file_age: str | None = None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> tuple[StreamingQuery, BronzeWriter]:
     """Start the ingest stream on everything landed now, then stop by itself."""
     writer = BronzeWriter(bronze_path, f"{checkpoint.rstrip('/')}/ingested_files")
@@ -231,7 +233,7 @@ def ingest_available(
     checkpoint: str,
     timeout: float | None = None,
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
-    max_file_age: str | None = None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> IngestReport:
     """Ingest every file landed so far and return once it is done.
 
@@ -247,16 +249,12 @@ def ingest_available(
     finally:
         if query.isActive:
             query.stop()
-    rows = sum(int(_progress_value(p, "numInputRows")) for p in query.recentProgress)
+    rows = 0
+    if writer.batches:
+        rows = read_bronze(spark, bronze_path).where(F.col("ingest_batch").isin(writer.batches)).count()
     return IngestReport(tuple(writer.batches), rows)
 
 
-def _progress_value(progress, key: str):
-    if isinstance(progress, dict):
-        return progress.get(key, 0)
-    return getattr(progress, key, 0) or 0
-
-
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The bronze table with its ingestion batch."""
     return spark.read.parquet(bronze_path)

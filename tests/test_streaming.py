@@ -136,13 +136,32 @@ def test_plain_append_stream_with_lineage(spark, scratch):
     assert read_csv(spark, f"{scratch}/landing/1", infer=True).schema["index"].dataType.simpleString() == "int"
 
 
-@pytest.mark.parametrize("max_file_age, expected", [(None, 1), ("90d", 2)])
-def test_old_backfilled_files_need_a_longer_file_age(spark, scratch, max_file_age, expected):
+@pytest.mark.parametrize("options, expected", [({}, 2), ({"max_file_age": "7d"}, 1)])
+def test_old_files_are_ingested_unless_an_age_is_set(spark, scratch, options, expected):
     now = time.time()
     write_file(f"{scratch}/landing/1", "sales_new.csv", [line(0)], mtime=now)
     ingest_available(spark, f"{scratch}/landing/*/*", f"{scratch}/bronze", f"{scratch}/checkpoint",
-                     timeout=300, max_file_age=max_file_age)
+                     timeout=300, **options)
     write_file(f"{scratch}/landing/2", "sales_old.csv", [line(1, order="O-2")], mtime=now - 30 * 86400)
     ingest_available(spark, f"{scratch}/landing/*/*", f"{scratch}/bronze", f"{scratch}/checkpoint",
-                     timeout=300, max_file_age=max_file_age)
+                     timeout=300, **options)
     assert bronze(spark, scratch).count() == expected
+
+
+def test_file_with_an_extra_column_is_refused(spark, scratch):
+    write_file(f"{scratch}/landing/1", "sales_x.csv", [line(0)])
+    path = f"{scratch}/landing/1/sales_x.csv"
+    with open(path) as f:
+        header, *rest = f.read().splitlines()
+    with open(path, "w") as f:
+        f.write("\n".join([header + ",Discount", *(row + ",5" for row in rest)]) + "\n")
+    with pytest.raises((StreamingQueryException, HeaderError)):
+        ingest(spark, scratch)
+
+
+def test_line_breaks_and_row_counts(spark, scratch):
+    r = line(0)
+    r["ship_city"] = "NEW\nTOWN"
+    write_file(f"{scratch}/landing/1", "sales_b.csv", [r, line(1)])
+    assert ingest(spark, scratch).rows == 2
+    assert {x.ship_city for x in bronze(spark, scratch).collect()} >= {"NEW\nTOWN"}
