@@ -117,7 +117,7 @@ def similar_groups(signed: DataFrame, similarity: float) -> DataFrame:
     pairs of a bucket would take the square of its size, so its members are compared with a few
     centres. Links found in all buckets are then joined to groups. Of each bucket, the centres are done, as they
     have met everyone in it, and of each group one other member goes on. What is left
-    of the buckets meets again, with twice as many centres, until no bucket has two members.
+    of the buckets meets again, with more centres, until no bucket has two members.
     """
     width = 2 * BAND_ROWS
     bands = F.transform(
@@ -125,8 +125,7 @@ def similar_groups(signed: DataFrame, similarity: float) -> DataFrame:
         lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * width + 1, F.lit(width))),
     )
     members = signed.where(F.length("signature") > 0).select("id", F.explode(bands).alias("bucket"))
-    links = signed.sparkSession.createDataFrame([], "a long, b long")
-    groups, centres = signed.sparkSession.createDataFrame([], "node long, component long"), 2
+    groups, centres = signed.sparkSession.createDataFrame([], "node long, component long"), 8
     while True:
         # the smallest id after flipping some bits is another member for each mask
         masks = [i * int(GOLDEN) % (1 << 62) for i in range(centres)]
@@ -138,11 +137,11 @@ def similar_groups(signed: DataFrame, similarity: float) -> DataFrame:
             return groups
         pairs = met.select("id", F.explode("centres").alias("centre")).where("id != centre")
         pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        links = links.unionByName(_alike(pairs, signed, similarity)).checkpoint()
-        groups = connected_components(links)
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(known.unionByName(_alike(pairs, signed, similarity)))
         rest = met.where(~F.array_contains("centres", F.col("id"))).join(groups, F.col("id") == F.col("node"), "left")
         rest = rest.groupBy("bucket", F.coalesce("component", "id").alias("group")).agg(F.min("id").alias("id"))
-        members, centres = rest.select("id", "bucket"), min(2 * centres, 64)
+        members, centres = rest.select("id", "bucket"), 64
 
 
 def near_duplicates(
