@@ -146,3 +146,29 @@ def late_line_lag(bronze: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .orderBy("lag_days")
     )
+
+
+def status_transitions(bronze: DataFrame) -> DataFrame:
+    """How often order lines move from one status to another, and how long that takes to land.
+
+    The versions of a line, an order's sku, are its rows by landing time and index; rows equal
+    in both are copies. One row per pair of statuses that follow each other, with the mean and
+    longest lag in days. A missing status reads 'Unknown'. Lines without an order or sku are left out.
+    """
+    key = ["order_id", "sku"]
+    versions = bronze.where("order_id is not null and sku is not null").groupBy(*key, "landed_at", "index")
+    versions = versions.agg(F.coalesce(F.min("status"), F.lit("Unknown")).alias("to_status"))
+    in_order = Window.partitionBy(*key).orderBy("landed_at", "index")
+    lag = F.unix_micros("landed_at") - F.unix_micros(F.lag("landed_at").over(in_order))
+    moves = versions.select(
+        *key, F.lag("to_status").over(in_order).alias("from_status"), "to_status", (lag / 86_400_000_000).alias("lag_days")
+    ).where("from_status != to_status")
+    per_line = moves.groupBy("from_status", "to_status", *key).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("lag_days").alias("lag_days"), F.max("lag_days").alias("longest")
+    )
+    return per_line.groupBy("from_status", "to_status").agg(
+        F.sum("n").alias("transitions"),
+        F.count(F.lit(1)).alias("lines"),
+        (F.sum("lag_days") / F.sum("n")).alias("mean_lag_days"),
+        F.max("longest").alias("max_lag_days"),
+    )

@@ -290,6 +290,11 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lineage.header_drift_check(load_table(spark, tables_dir, "landing_files"))
 
 
+def status_transition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How order lines move between statuses across their landed versions."""
+    return lineage.status_transitions(bronze(spark, tables_dir))
+
+
 def rows_per_source_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lineage.rows_per_source_file(load_table(spark, tables_dir, "landing_files"), lines(spark, tables_dir))
 
