@@ -7,7 +7,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
