@@ -12,7 +12,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaar.functions import parse_int, parse_loose_date, parse_number, value_kind
 from bazaar.operators.joins import broadcast_if_small
