@@ -43,7 +43,7 @@ def shingle_cells(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray
 
 
 def dart_signatures(cells: np.ndarray, owner: np.ndarray, weights: np.ndarray, k: int = COORDINATES) -> np.ndarray:
-    """One row of ``k`` 16-bit values for each text.
+    """One row of ``k`` 8-bit values for each text.
 
     Darts fall on every cell at ranks that depend on the cell alone, one per unit of rank
     on average. Each dart belongs to one of ``k`` coordinates, and a coordinate keeps its
@@ -70,7 +70,7 @@ def dart_signatures(cells: np.ndarray, owner: np.ndarray, weights: np.ndarray, k
         empty = (best.reshape(-1, k) == np.iinfo(np.uint64).max).any(axis=1) & todo
         best.reshape(-1, k)[empty] = np.iinfo(np.uint64).max
         todo, throws = empty, throws * 2
-    return (best & np.uint64(0xFFFF)).astype("<u2").reshape(-1, k)
+    return (best & np.uint64(0xFF)).astype(np.uint8).reshape(-1, k)
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, shingle: int = 5) -> DataFrame:
@@ -93,14 +93,16 @@ def _alike(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose signatures agree in enough coordinates.
 
     The share of equal coordinates estimates the similarity with a standard error of
-    sqrt(s (1 - s) / k); a pair is accepted from one error below ``similarity``.
+    sqrt(s (1 - s) / k); a pair is accepted from one error below ``similarity``. Different
+    darts look equal in one of 256 cases, as signatures keep 8 bits of each.
     """
-    least = (similarity - math.sqrt(similarity * (1 - similarity) / COORDINATES)) * COORDINATES
+    expected = similarity + (1 - similarity) / 256
+    least = (expected - math.sqrt(similarity * (1 - similarity) / COORDINATES)) * COORDINATES
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = (
-                np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype="<u2").reshape(-1, COORDINATES)
+                np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
                 for name in ("sign_a", "sign_b")
             )
             yield batch.select(["a", "b"]).filter(pa.array((one == two).sum(axis=1) >= least))
@@ -119,19 +121,18 @@ def similar_groups(signed: DataFrame, similarity: float) -> DataFrame:
     have met everyone in it, and of each group one other member goes on. What is left
     of the buckets meets again, with more centres, until no bucket has two members.
     """
-    width = 2 * BAND_ROWS
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(COORDINATES // BAND_ROWS - 1)),
-        lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * width + 1, F.lit(width))),
+        lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * BAND_ROWS + 1, F.lit(BAND_ROWS))),
     )
     members = signed.where(F.length("signature") > 0).select("id", F.explode(bands).alias("bucket"))
-    groups, centres = signed.sparkSession.createDataFrame([], "node long, component long"), 8
+    groups, centres = signed.sparkSession.createDataFrame([], "node long, component long"), 2
     while True:
         # the smallest id after flipping some bits is another member for each mask
-        masks = [i * int(GOLDEN) % (1 << 62) for i in range(centres)]
-        lowest = [F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks]
-        chosen = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.array(*lowest).alias("centres"))
-        chosen = chosen.where("n > 1").select("bucket", F.array_distinct("centres").alias("centres"))
+        masks = [i * int(GOLDEN) % (1 << 62) for i in range(1, centres - 1)]
+        others = [F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks]
+        chosen = members.groupBy("bucket").agg(F.array(F.min("id"), F.max("id"), *others).alias("centres"))
+        chosen = chosen.where("centres[0] != centres[1]").select("bucket", F.array_distinct("centres").alias("centres"))
         met = members.join(chosen, "bucket").checkpoint()
         if met.isEmpty():
             return groups
@@ -141,7 +142,7 @@ def similar_groups(signed: DataFrame, similarity: float) -> DataFrame:
         groups = connected_components(known.unionByName(_alike(pairs, signed, similarity)))
         rest = met.where(~F.array_contains("centres", F.col("id"))).join(groups, F.col("id") == F.col("node"), "left")
         rest = rest.groupBy("bucket", F.coalesce("component", "id").alias("group")).agg(F.min("id").alias("id"))
-        members, centres = rest.select("id", "bucket"), 64
+        members, centres = rest.select("id", "bucket"), min(8 * centres, 64)
 
 
 def near_duplicates(
