@@ -98,16 +98,36 @@ def drop_columns(df: DataFrame, names) -> DataFrame:
     return df.drop(*names)
 
 
-def deduplicate(df: DataFrame, keys, order_by=(), descending: bool = False) -> DataFrame:
+def _fixed_width(kind: T.DataType) -> bool:
+    return isinstance(kind, (T.IntegralType, T.FractionalType, T.DateType, T.TimestampType, T.BooleanType)) and not isinstance(
+        kind, T.DecimalType
+    )
+
+
+def deduplicate(df: DataFrame, keys, order_by=(), descending: bool = False, ties_are_copies: bool = False) -> DataFrame:
     """One row per key (NULL keys equal), the survivor being the first by ``order_by``
     (the last when ``descending``), all remaining columns breaking ties.
 
     Written as an aggregate of ``min``/``max`` over a struct, not a window: the
     partial aggregate collapses a hot key inside each task before the shuffle,
     so a key holding a large share of the rows never lands whole in one task.
+
+    Where ``ties_are_copies``, no column has to break ties. Numbers and dates are then picked one by
+    one by the lowest whole number in ``order_by``, which Spark does by hashing instead of sorting.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if (
+        ties_are_copies
+        and not descending
+        and len(order_by) == 1
+        and isinstance(types[order_by[0]], (T.IntegerType, T.LongType))
+        and all(_fixed_width(types[c]) for c in rest)
+    ):
+        # a missing number comes first, as it does in a struct
+        place = F.coalesce(F.col(order_by[0]).cast("long"), F.lit(-(2**63)))
+        return df.groupBy(*keys).agg(*[F.min_by(c, place).alias(c) for c in rest]).select(*df.columns)
     ordered = [c for c in order_by] + [c for c in rest if c not in order_by]
     packed = F.struct(*[F.col(c) for c in ordered])
     pick = F.max(packed) if descending else F.min(packed)
@@ -135,7 +155,7 @@ def silver_rows(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC, columns=None
     wanted = list(spec.columns) if columns is None else [c for c in spec.columns if c in set(columns)]
     carried = list(dict.fromkeys([*spec.key, *spec.survivor_order, *wanted]))
     typed = type_report(bronze, spec).select(*carried)
-    unique = deduplicate(typed, spec.key, spec.survivor_order)
+    unique = deduplicate(typed, spec.key, spec.survivor_order, ties_are_copies=True)
     return unique.select(*wanted)
 
 

@@ -39,26 +39,30 @@ def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.inline(cells))
 
 
-def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, approximate: bool = False, sketch_size: int = 14) -> DataFrame:
     """One row per column: dtype, non-null, null and distinct non-null counts.
 
-    Cells are unpivoted inside each task. The exact profile first collapses
-    repeated (column, value) pairs with a partial aggregate, so the shuffle
-    carries distinct values only; ``approximate`` keeps one HyperLogLog sketch
-    per column instead and shuffles nothing but the sketches.
+    The exact profile unpivots cells inside each task and collapses repeated
+    (column, value) pairs with a partial aggregate, so the shuffle carries distinct
+    values only. ``approximate`` keeps one sketch of 2 ** ``sketch_size`` cells per
+    column instead (a standard error under 1%) and shuffles nothing else.
     """
     cols = df.columns
-    long = _long_form(df, cols)
     if approximate:
         unique = "unique_count_approx"
-        prof = long.groupBy("column").agg(
-            F.count("value").alias("non_null_count"),
-            F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.approx_count_distinct("value", rsd).alias(unique),
-        )
+        aggs = []
+        for c in cols:
+            # sketches skip empty text, so a letter goes before each value
+            sketch = F.hll_sketch_agg(F.concat(F.lit("v"), F.col(c).cast("string")), sketch_size)
+            aggs += [
+                F.count(c).alias(f"{c}__non_null_count"),
+                F.count_if(F.col(c).isNull()).alias(f"{c}__null_count"),
+                F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias(f"{c}__{unique}"),
+            ]
+        prof = _unpivot_row(df.agg(*aggs), cols, ["non_null_count", "null_count", unique])
     else:
         unique = "unique_count"
-        pairs = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+        pairs = _long_form(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
         prof = pairs.groupBy("column").agg(
             F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("non_null_count"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
@@ -94,19 +98,31 @@ def missing_report(df: DataFrame) -> DataFrame:
 def duplicate_counts(df: DataFrame, key_sets: dict[str, list[str]]) -> DataFrame:
     """Surplus rows (all but one per group, NULLs equal) for each named key set.
 
-    Each key set is its own partial aggregate, reading only its columns.
+    One scan collapses rows that are equal in all columns used. The groups of each
+    smaller key set are then built from what is left.
     """
-    parts = []
-    for name, keys in key_sets.items():
-        groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_count"))
-            .select(F.lit(name).alias("check"), "duplicate_count")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    used = [c for c in df.columns if any(c in keys for keys in key_sets.values())]
+    widest = [name for name, keys in key_sets.items() if set(keys) == set(used)]
+    shared = [c for c in used if any(c in keys for name, keys in key_sets.items() if name not in widest)]
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def key_of(name: str) -> Column:
+        keys = () if name in widest else key_sets[name]
+        values = [(F.col(c) if c in keys else F.lit(None).cast(types[c])).alias(f"_{c}") for c in shared]
+        return F.struct(F.lit(name).alias("_check"), *values)
+
+    rows = df.groupBy(*used).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = rows.select("_n", F.inline(F.array(*[key_of(name) for name in key_sets])))
+    # each row of the widest set is a group already, so these are counted, not grouped again
+    groups = F.when(F.col("_check").isin(widest), F.count(F.lit(1))).otherwise(F.lit(1))
+    surplus = keyed.groupBy("_check", *[f"_{c}" for c in shared]).agg((F.sum("_n") - groups).alias("_surplus"))
+    one = surplus.agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("_check") == name, F.col("_surplus"))), F.lit(0)).alias(f"{name}__duplicate_count")
+            for name in key_sets
+        ]
+    )
+    return _unpivot_row(one, list(key_sets), ["duplicate_count"], label="check")
 
 
 def duplicate_rows(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:

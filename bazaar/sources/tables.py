@@ -47,17 +47,31 @@ def _location(uri: str) -> tuple[str, str]:
     return parts.netloc, parts.path.rstrip("/")
 
 
+def input_roots(df: DataFrame) -> list[str]:
+    """The folders and files that the scans of ``df`` were opened with, not the files below them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            paths = relation.location().rootPaths()
+            roots += [paths.apply(k).toString() for k in range(paths.size())]
+    return roots
+
+
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    """Raise when ``df`` reads files under ``path``.
+    """Raise when ``df`` reads ``path``, a folder below it or a folder that holds it.
 
     Overwriting a path-based table first deletes its files, so a plan that
-    reads the same table would destroy it before reading it. The check uses the
-    file list Spark already built while planning the scan.
+    reads the same table would destroy it before reading it.
     """
     target_host, target = _location(path)
-    for uri in df.inputFiles():
-        host, file_path = _location(uri)
-        if (not target_host or host == target_host) and (file_path == target or file_path.startswith(target + "/")):
+    for uri in input_roots(df):
+        host, root = _location(uri)
+        if (not target_host or host == target_host) and f"{root}/".startswith(f"{target}/") | f"{target}/".startswith(f"{root}/"):
             raise ValueError(f"refusing to overwrite {path}: the data being written is read from it")
 
 
