@@ -242,18 +242,22 @@ def _reasons() -> Column:
     return F.split(F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in _failures()]), ",")
 
 
-def with_rejection_reasons(bronze: DataFrame) -> DataFrame:
-    """Adds ``reasons``: the columns whose non-null text does not fit its type
-    (empty when every value fits)."""
-    return bronze.withColumn("reasons", F.when(_any_failure(), _reasons()).otherwise(F.array().cast("array<string>")))
+def judge_rows(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC) -> DataFrame:
+    """One row for each bronze row, checked once: its ``side``, and under that name its values.
+    ``accepted`` rows are typed as silver but not deduplicated; ``rejected`` rows keep
+    their text and carry ``reasons``."""
+    as_it_came = F.struct(*[F.col(c) for c in bronze.columns], _reasons().alias("reasons"))
+    typed = type_report(bronze.withColumn("_rejected", F.when(_any_failure(), as_it_came)), spec)
+    fits = F.col("_rejected").isNull()
+    return typed.select(
+        F.when(fits, F.lit("accepted")).otherwise(F.lit("rejected")).alias("side"),
+        F.when(fits, F.struct(*[c for c in typed.columns if c != "_rejected"])).alias("accepted"),
+        F.col("_rejected").alias("rejected"),
+    )
 
 
 def split_malformed(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC) -> tuple[DataFrame, DataFrame]:
-    """Split bronze into (accepted, rejected). Accepted rows are typed as silver
-    but not deduplicated; rejected rows keep their text and carry ``reasons``.
-    Every row goes to exactly one side: the sides are a test and its negation,
-    both plain boolean expressions."""
-    failed = _any_failure()
-    rejected = bronze.where(failed).withColumn("reasons", _reasons())
-    accepted = type_report(bronze.where(~failed), spec)
+    """Bronze as (accepted, rejected). Every row goes to exactly one side."""
+    judged = judge_rows(bronze, spec)
+    accepted, rejected = (judged.where(F.col("side") == side).select(f"{side}.*") for side in ("accepted", "rejected"))
     return accepted, rejected

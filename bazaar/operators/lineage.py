@@ -148,6 +148,29 @@ def late_line_lag(bronze: DataFrame) -> DataFrame:
     )
 
 
+def status_history(bronze: DataFrame) -> DataFrame:
+    """The periods in which each order line held one status, as its landed versions tell.
+
+    Versions and missing values are as in ``status_transitions``. ``valid_to`` is where the line's
+    next period begins, and missing for the current one. Versions that landed together
+    leave a period without length.
+    """
+    key = ["order_id", "sku"]
+    versions = bronze.where("order_id is not null and sku is not null").groupBy(*key, "landed_at", "index")
+    versions = versions.agg(F.coalesce(F.min("status"), F.lit("Unknown")).alias("status"))
+    in_order = Window.partitionBy(*key).orderBy("landed_at", "index")
+    starts = versions.withColumn("_before", F.lag("status").over(in_order)).where("_before is null or _before != status")
+    following = F.lead("landed_at").over(in_order)
+    return starts.select(
+        *key,
+        F.row_number().over(in_order).alias("period"),
+        "status",
+        F.col("landed_at").alias("valid_from"),
+        following.alias("valid_to"),
+        following.isNull().alias("is_current"),
+    )
+
+
 def status_transitions(bronze: DataFrame) -> DataFrame:
     """How often order lines move from one status to another, and how long that takes to land.
 

@@ -10,12 +10,13 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.operators import clean, marts
-from bazaar.sources.tables import WriteReport, read_partition, unmark_empty, write_verified
+from bazaar.sources.tables import WriteReport, read_partition, refuse_self_overwrite, unmark_empty, write_verified
 from bazaar.streaming.ingest import MAX_FILE_AGE, IngestReport, ingest_available
 
 log = logging.getLogger(__name__)
@@ -114,10 +115,6 @@ def gold_publish(spark: SparkSession, silver: DataFrame, layout: Layout) -> Data
     )
 
 
-def read_gold(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    return spark.read.parquet(layout.gold(name))
-
-
 def run_pipeline(
     spark: SparkSession,
     landing: str,
@@ -154,55 +151,89 @@ class QuarantineReport:
     rejected: int
 
 
-def quarantine_split(bronze: DataFrame, accepted_path: str, rejected_path: str) -> QuarantineReport:
-    """Write rows that fit their types onward and the others, with reasons, to a
-    quarantine table; every bronze row goes to exactly one side."""
-    accepted, rejected = clean.split_malformed(bronze)
-    good = write_verified(accepted, accepted_path)
-    total = bronze.count()
-    bad = write_verified(rejected, rejected_path)
-    if good.rows_read + bad.rows_read != total:
-        raise RuntimeError(
-            f"quarantine split lost rows: {total} in, {good.rows_read} accepted, {bad.rows_read} rejected"
-        )
-    return QuarantineReport(good.rows_read, bad.rows_read)
+def quarantine_split(bronze: DataFrame, path: str) -> QuarantineReport:
+    """Check every bronze row once and write it to one of two folders of ``path``: typed and
+    accepted, or set aside with reasons. A row count that differs from bronze raises."""
+    refuse_self_overwrite(bronze, path)
+    judged = clean.judge_rows(bronze)
+    judged.write.mode("overwrite").partitionBy("side").parquet(path)
+    stored = bronze.sparkSession.read.schema(judged.schema).parquet(path)
+    found = {r["side"]: r["count"] for r in stored.groupBy("side").count().collect()}
+    result, total = QuarantineReport(found.get("accepted", 0), found.get("rejected", 0)), bronze.count()
+    if result.accepted + result.rejected != total:
+        raise RuntimeError(f"quarantine split of {total} rows gave {result}")
+    return result
+
+
+def read_side(spark: SparkSession, path: str, side: str) -> DataFrame:
+    """The ``accepted`` or the ``rejected`` rows of a quarantine split; the other folder isn't read."""
+    return spark.read.parquet(path).where(F.col("side") == side).select(f"{side}.*")
 
 
-SNAPSHOT_SCHEMA_EXTRA = T.StructField("run_id", T.LongType())
+# One row per published increment: its run and version, and the increment that its snapshot builds on.
+RUN_LOG = "run_id bigint, version bigint, parent_run bigint, parent_version bigint"
 
 
-def publish_run_increments(bronze_by_run: DataFrame, root: str, spec: clean.CleaningSpec = clean.SALES_SPEC) -> None:
-    """Publish what each ingest run added to silver, one ``run_id`` partition per run.
+def _run_log(spark: SparkSession, root: str) -> dict[tuple, tuple]:
+    """Each published (run, version) with its parent."""
+    try:
+        rows = spark.read.schema(RUN_LOG).json(f"{root}/log").collect()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    return {(r.run_id, r.version): (r.parent_run, r.parent_version) for r in rows}
 
-    ``bronze_by_run`` holds bronze rows tagged with the ``run_id`` that
-    ingested them. A run's partition holds its rows typed and deduplicated
-    within the run; silver as of run r is the deduplication of all partitions
-    up to r (the lowest index survives either way), so each run stores only
-    its own increment instead of a full copy. Rewriting a run replaces only its
-    partition (dynamic partition overwrite).
+
+def publish_run_increments(
+    bronze_by_run: DataFrame, root: str, runs: list[int] | None = None, spec: clean.CleaningSpec = clean.SALES_SPEC
+) -> None:
+    """Publish what ingest runs added to silver.
+
+    ``bronze_by_run`` holds bronze rows tagged with the ``run_id`` that ingested them. Each
+    run's rows are stored typed and deduplicated within the run, so storage grows with the
+    rows and not with runs times rows.
+
+    A run's snapshot consists of its increment and the snapshot of the run before it, as
+    published at that time. Publishing a run again adds a new version of its
+    increment, which only its own snapshot and later published runs build on. ``runs`` names the
+    published runs, by default those that have rows. One job may publish at a time.
     """
-    typed = clean.type_report(bronze_by_run, spec)
-    unique = clean.deduplicate(typed, ("run_id", *spec.key), spec.survivor_order)
-    (
-        unique.select(*spec.columns, "run_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(root)
-    )
+    spark, log = bronze_by_run.sparkSession, _run_log(bronze_by_run.sparkSession, root)
+    version = 1 + max((v for _, v in log), default=0)
+    path = f"{root}/increments/version={version}"
+    unique = clean.deduplicate(clean.type_report(bronze_by_run, spec), ("run_id", *spec.key), spec.survivor_order)
+    rows = unique.select(*spec.columns, "run_id").hint("rebalance", "run_id")
+    rows.write.mode("overwrite").partitionBy("run_id").parquet(path)
+    if runs is None:
+        runs = [r.run_id for r in spark.read.schema("run_id bigint").parquet(path).distinct().collect()]
+    newest = dict(sorted(log))
+    entries = []
+    for run in sorted(runs):
+        before = max((r for r in newest if r < run), default=None)
+        entries.append((run, version, before, newest.get(before)))
+        newest[run] = version
+    if entries:
+        spark.createDataFrame(entries, RUN_LOG).coalesce(1).write.mode("append").json(f"{root}/log")
 
 
 def publish_snapshot(bronze_increment: DataFrame, root: str, run_id: int) -> None:
     """Publish one run's increment, as the ingest job does after each run."""
-    publish_run_increments(bronze_increment.withColumn("run_id", F.lit(run_id).cast("bigint")), root)
+    publish_run_increments(bronze_increment.withColumn("run_id", F.lit(run_id).cast("bigint")), root, [run_id])
 
 
 def read_snapshot(spark: SparkSession, root: str, run: int, spec: clean.CleaningSpec = clean.SALES_SPEC) -> DataFrame:
     """Silver as it stood after the greatest run id not above ``run``.
 
-    The filter on ``run_id`` prunes later runs' folders at listing time; the
-    increments kept are deduplicated with the silver survivor rule.
+    Only the folders of the increments that this snapshot consists of are read. They are
+    deduplicated with the silver survivor rule.
     """
-    schema = T.StructType([*silver_schema().fields, SNAPSHOT_SCHEMA_EXTRA])
-    upto = spark.read.schema(schema).parquet(root).where(F.col("run_id") <= F.lit(run)).drop("run_id")
+    log = _run_log(spark, root)
+    used, at = [], max((entry for entry in log if entry[0] <= run), default=None)
+    while at in log:
+        used.append("-".join(map(str, at)))
+        at = log[at]
+    extra = [T.StructField("run_id", T.LongType()), T.StructField("version", T.LongType())]
+    stored = spark.read.schema(T.StructType([*silver_schema().fields, *extra])).parquet(f"{root}/increments")
+    upto = stored.where(F.concat_ws("-", "run_id", "version").isin(used)).drop("run_id", "version")
     return clean.deduplicate(upto, spec.key, spec.survivor_order).select(*spec.columns)

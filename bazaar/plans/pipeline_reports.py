@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators import clean, marts
+from bazaar.operators import lineage, marts
 from bazaar.operators.layers import bronze_rows, report_rows
 from bazaar.operators.lineage import assign_runs
 from bazaar.plans import jobs
 from bazaar.sources.report_csv import export_by_day
 from bazaar.sources.storage import fresh_path
-from bazaar.sources.tables import load_table
+from bazaar.sources.tables import load_table, overwrite_table
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,27 +52,31 @@ def category_partition(spark: SparkSession, tables_dir: str, category: str = "ku
     return jobs.read_category(spark, layout.silver, category)
 
 
-def _quarantine(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    root = fresh_path(spark, "quarantine")
-    accepted, rejected = f"{root}/accepted", f"{root}/rejected"
-    jobs.quarantine_split(_bronze(spark, tables_dir).drop("landed_at"), accepted, rejected)
-    return accepted, rejected
+def _quarantine(spark: SparkSession, tables_dir: str, side: str) -> DataFrame:
+    path = fresh_path(spark, "quarantine")
+    jobs.quarantine_split(_bronze(spark, tables_dir).drop("landed_at"), path)
+    return jobs.read_side(spark, path, side)
 
 
 def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows whose values do not fit their types, with the reasons, as written."""
-    _, rejected = _quarantine(spark, tables_dir)
-    return spark.read.parquet(rejected).select("index", "source_file", "reasons")
+    return _quarantine(spark, tables_dir, "rejected").select("index", "source_file", "reasons")
 
 
 def accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows passing every type check, typed, as written onward."""
-    accepted, _ = _quarantine(spark, tables_dir)
-    return spark.read.parquet(accepted).select(
+    return _quarantine(spark, tables_dir, "accepted").select(
         "index", "order_id", "sku", "date", "qty", "amount", "ship_postal_code", "source_file"
     )
 
 
+def status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status history of every order line, written as a table and read back."""
+    path = fresh_path(spark, "status-history")
+    overwrite_table(lineage.status_history(_bronze(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
 def _published_snapshots(spark: SparkSession, tables_dir: str, run: int) -> str:
     """Publish each run's silver increment up to ``run``; returns the snapshot root."""
     root = fresh_path(spark, "snapshots")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import parse_int, parse_number
 from bazaar.operators import clean, lineage, marts, profile
 from bazaar.operators.layers import bronze_rows, report_rows
+from bazaar.operators.products import product_abc
 from bazaar.schema import ADDRESS_COLUMNS, LINE_KEY, REPORT_COLUMNS
 from bazaar.sources.tables import load_table
 
@@ -61,6 +62,11 @@ def status_fulfillment_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return marts.status_fulfillment(silver(spark, tables_dir, ["status", "fulfilment", *GOLD_INPUT]))
 
 
+def product_abc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products ranked by revenue and classed by their cumulative share."""
+    return product_abc(silver(spark, tables_dir, ["sku", "amount"]))
+
+
 def monthly_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.monthly_revenue(silver(spark, tables_dir, ["date", *GOLD_INPUT]))
 

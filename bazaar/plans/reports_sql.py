@@ -453,3 +453,27 @@ REVENUE_BY_LANDING_DAY = (
     "count(*) FILTER (WHERE CAST(timezone('UTC', landed_at) AS DATE) - \"date\" > 1) AS late_lines "
     "FROM latest GROUP BY 1 ORDER BY 1"
 )
+PRODUCT_ABC = (
+    f"WITH {_BRONZE},\n{_TYPED},\n{_SILVER},\n"
+    "sums AS (SELECT sku, CAST(sum(CAST(amount AS DECIMAL(24,6))) AS DECIMAL(30,6)) AS s FROM silver GROUP BY 1),\n"
+    "ranked AS (SELECT sku, s, row_number() OVER w AS n, CAST(sum(s) OVER w AS DECIMAL(30,6)) AS upto, "
+    "CAST(sum(s) OVER () AS DECIMAL(30,6)) AS t FROM sums "
+    "WINDOW w AS (ORDER BY s DESC, sku ASC NULLS LAST ROWS UNBOUNDED PRECEDING))\n"
+    "SELECT sku, CAST(round(s, 2) AS DOUBLE) AS total_revenue, n AS revenue_rank, "
+    "CASE WHEN t <> 0 THEN CAST(upto AS DOUBLE) / CAST(t AS DOUBLE) END AS cumulative_share, "
+    "CASE WHEN upto - s < 0.8 * t THEN 'A' WHEN upto - s < 0.95 * t THEN 'B' ELSE 'C' END AS abc_class FROM ranked"
+)
+ORDER_LINE_HISTORY = f"""WITH {_BRONZE},
+versions AS (
+  SELECT DISTINCT order_id, sku, landed_at, "index", coalesce(status, 'Unknown') AS status
+  FROM bronze WHERE order_id IS NOT NULL AND sku IS NOT NULL
+),
+steps AS (
+  SELECT *, lag(status) OVER (PARTITION BY order_id, sku ORDER BY landed_at, "index") AS earlier FROM versions
+),
+starts AS (
+  SELECT *, row_number() OVER w AS period, lead(landed_at) OVER w AS valid_to FROM steps
+  WHERE status IS DISTINCT FROM earlier WINDOW w AS (PARTITION BY order_id, sku ORDER BY landed_at, "index")
+)
+SELECT order_id, sku, CAST(period AS INTEGER) AS period, status, landed_at AS valid_from, valid_to,
+  valid_to IS NULL AS is_current FROM starts"""

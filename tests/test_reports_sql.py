@@ -61,6 +61,8 @@ PAIRS = {
     "accepted_rows": (p.accepted_rows, q.ACCEPT_WELLFORMED),
     "snapshot_as_of": (p.snapshot_as_of, q.SNAPSHOT_AS_OF),
     "daily_revenue_as_of": (p.daily_revenue_as_of, q.DAILY_REVENUE_AS_OF),
+    "product_abc": (r.product_abc_report, q.PRODUCT_ABC),
+    "status_periods": (p.status_periods, q.ORDER_LINE_HISTORY),
     "day_export": (p.day_export, q.EXPORT_BY_DAY),
     "layer_counts": (p.layer_counts, q.LAYER_RECONCILIATION),
     "category_variants": (r.category_variants, q.CATEGORY_VARIANTS),
