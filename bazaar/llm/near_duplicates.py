@@ -117,16 +117,16 @@ def similar_groups(signed: DataFrame, similarity: float) -> DataFrame:
 
     Documents that agree in a whole band of their signature share a bucket. Comparing all
     pairs of a bucket would take the square of its size, so its members are compared with a few
-    centres. Links found in all buckets are then joined to groups. Of each bucket, the centres are done, as they
-    have met everyone in it, and of each group one other member goes on. What is left
-    of the buckets meets again, with more centres, until no bucket has two members.
+    centres. Of each bucket, the centres are then done, as they have met everyone in it. Of the others
+    that have the same smallest neighbour, one goes on. What is left of the buckets meets
+    again, with more centres, until no bucket has two members. All links together give the groups.
     """
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(COORDINATES // BAND_ROWS - 1)),
         lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * BAND_ROWS + 1, F.lit(BAND_ROWS))),
     )
     members = signed.where(F.length("signature") > 0).select("id", F.explode(bands).alias("bucket"))
-    groups, centres = signed.sparkSession.createDataFrame([], "node long, component long"), 2
+    links, centres = signed.sparkSession.createDataFrame([], "a long, b long"), 2
     while True:
         # the smallest id after flipping some bits is another member for each mask
         masks = [i * int(GOLDEN) % (1 << 62) for i in range(1, centres - 1)]
@@ -135,13 +135,14 @@ def similar_groups(signed: DataFrame, similarity: float) -> DataFrame:
         chosen = chosen.where("centres[0] != centres[1]").select("bucket", F.array_distinct("centres").alias("centres"))
         met = members.join(chosen, "bucket").checkpoint()
         if met.isEmpty():
-            return groups
+            return connected_components(links)
         pairs = met.select("id", F.explode("centres").alias("centre")).where("id != centre")
         pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(known.unionByName(_alike(pairs, signed, similarity)))
-        rest = met.where(~F.array_contains("centres", F.col("id"))).join(groups, F.col("id") == F.col("node"), "left")
-        rest = rest.groupBy("bucket", F.coalesce("component", "id").alias("group")).agg(F.min("id").alias("id"))
+        links = links.unionByName(_alike(pairs, signed, similarity).checkpoint())
+        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = ends.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("nearest"))
+        rest = met.where(~F.array_contains("centres", F.col("id"))).join(nearest, "id", "left")
+        rest = rest.groupBy("bucket", F.coalesce("nearest", "id").alias("group")).agg(F.min("id").alias("id"))
         members, centres = rest.select("id", "bucket"), min(8 * centres, 64)
 
 
