@@ -48,7 +48,7 @@ def _repeated_words(rows: DataFrame) -> DataFrame:
 
 def text_measures(docs: DataFrame, text_col: str, keep: dict[str, Column]) -> DataFrame:
     """The columns ``keep`` and, for each whole text: n_words, word_chars, n_symbols,
-    n_dup_lines (lines with a word that equal an earlier line) and n_repeat_words."""
+    n_lines (lines with a word), n_dup_lines (those that equal an earlier one) and n_repeat_words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(*(c.alias(name) for name, c in keep.items()), text.alias("text"))
     rows = rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
@@ -59,20 +59,21 @@ def text_measures(docs: DataFrame, text_col: str, keep: dict[str, Column]) -> Da
         F.size("words").cast("long").alias("n_words"),
         F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
     )
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
-    """``host, failure_rate`` from rows of ``host, base_failed``.
+    """``host, failure_rate`` from rows of ``host, failed``.
 
     Each host's share of failing documents is shrunk towards the corpus by a beta
     prior. The prior's mean and strength are those that the spread between hosts
     suggests, so a host with few documents is judged mostly like an average one.
     """
     hosts = judged.where("host is not null").groupBy("host").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed")
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("failed")
     )
     rate = F.col("failed") / F.col("n")
     one = hosts.agg(
@@ -92,27 +93,34 @@ def judge_quality(
     host_col: str = "source",
     least_words: int = 50,
     repeated_percent: int = 50,
+    symbol_percent: int = 10,
+    line_percent: int = 50,
     host_limit: float = 0.7,
 ) -> DataFrame:
     """For every row: its id, the measures of its text, base_failed, failure_rate of its host, and kept.
 
-    A document fails by itself with fewer than ``least_words`` words, or when more than
-    ``repeated_percent`` of them lie in repeated three-word windows. It is also dropped when
-    its host's shrunk rate of such failures exceeds ``host_limit``.
+    base_failed is set with fewer than ``least_words`` words, or when more than
+    ``repeated_percent`` of them lie in repeated three-word windows. A document fails by itself if it
+    is set, if there are more than ``symbol_percent`` symbols to 100 words, or if more than
+    ``line_percent`` of the lines repeat an earlier one. It is also dropped when its host's shrunk rate of
+    such failures exceeds ``host_limit``.
 
     Null text has no words, so it fails. A document without a host is judged by its text alone.
     Repeated rows are judged each by itself. An empty table gives an empty result.
     """
     measured = text_measures(docs, text_col, {"id": F.col(id_col), "host": F.col(host_col)})
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeated_percent * F.col("n_words"))
-    judged = measured.withColumn("base_failed", failed).checkpoint()
+    base_failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeated_percent * F.col("n_words"))
+    symbols = 100 * F.col("n_symbols") > symbol_percent * F.col("n_words")
+    lines = 100 * F.col("n_dup_lines") > line_percent * F.col("n_lines")
+    judged = measured.withColumn("base_failed", base_failed).withColumn("failed", F.col("base_failed") | symbols | lines)
+    judged = judged.drop("n_lines").checkpoint()
     rates = broadcast_if_small(host_rates(judged))
     good_host = F.coalesce(F.col("failure_rate") <= host_limit, F.lit(True))
     return (
         judged.join(rates, "host", "left")
-        .withColumn("kept", ~F.col("base_failed") & good_host)
+        .withColumn("kept", ~F.col("failed") & good_host)
         .withColumnRenamed("id", id_col)
-        .drop("host")
+        .drop("host", "failed")
     )
 
 
