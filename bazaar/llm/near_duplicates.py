@@ -7,16 +7,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.llm.components import connected_components
 from bazaar.llm.rows import keep_ids
 from bazaar.llm.words import chunks, find_words, mix, span_hashes
+from bazaar.operators.joins import broadcast_if_small
 
 COORDINATES = 256
 BAND_ROWS = 8
+BLOCK = 2048
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -89,8 +91,43 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, shingle: int = 5) ->
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(sign, schema)
 
 
-def _alike(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose signatures agree in enough coordinates.
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, cut only between its values."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = pa.concat_tables([held, rows]) if held else rows
+        if not len(held):
+            continue
+        keys = held[0].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield held[:last]
+            held = held[last:]
+    if held:
+        yield held
+
+
+def _join_group(signs: np.ndarray, labels: np.ndarray, asking: int, least: float) -> Iterator[tuple[int, int]]:
+    """Pairs of rows that agree in ``least`` coordinates, as many as it takes to join all labels that such pairs link.
+
+    Each of the first ``asking`` rows is compared with all rows behind it that don't share its label yet.
+    """
+    for i in range(asking):
+        others = i + 1 + np.flatnonzero(labels[i + 1 :] != labels[i])
+        if not len(others):
+            continue
+        same = np.packbits(signs[others] == signs[i], axis=1).view(np.uint64)
+        alike = others[np.bitwise_count(same).sum(axis=1) >= least]
+        if len(alike):
+            found, at = np.unique(labels[alike], return_index=True)
+            yield from ((i, int(j)) for j in alike[at])
+            labels[np.isin(labels, found)] = labels[i]
+
+
+def _links(rows: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) within each group of ``rows(group, id, component, asks)``: those that ask are
+    compared with all others of another component.
 
     The share of equal coordinates estimates the similarity with a standard error of
     sqrt(s (1 - s) / k); a pair is accepted from one error below ``similarity``. Different
@@ -100,50 +137,68 @@ def _alike(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     least = (expected - math.sqrt(similarity * (1 - similarity) / COORDINATES)) * COORDINATES
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (
-                np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
-                for name in ("sign_a", "sign_b")
-            )
-            yield batch.select(["a", "b"]).filter(pa.array((one == two).sum(axis=1) >= least))
-
-    sides = [signed.select(F.col("id").alias(x), F.col("signature").alias(f"sign_{x}")) for x in ("a", "b")]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "sign_a", "sign_b").mapInArrow(compare, "a long, b long")
-
-
-def similar_groups(signed: DataFrame, similarity: float) -> DataFrame:
+        for table in _whole_groups(batches):
+            groups, ids, labels, quiet = (table[i].to_numpy() for i in range(4))
+            signs = np.frombuffer(b"".join(table[4].to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
+            starts = np.flatnonzero(np.diff(groups, prepend=groups[0] - 1))
+            pairs = [
+                (ids[lo + i], ids[lo + j])
+                for lo, hi in zip(starts, np.append(starts[1:], len(groups)))
+                for i, j in _join_group(signs[lo:hi], labels[lo:hi].copy(), int((quiet[lo:hi] == 0).sum()), least)
+            ]
+            a, b = zip(*pairs) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    rows = rows.join(signed, "id").select("group", "id", "component", (~F.col("asks")).cast("int").alias("quiet"), "signature")
+    return rows.repartition("group").sortWithinPartitions("group", "quiet").mapInArrow(compare, "a long, b long")
+
+
+def similar_groups(signed: DataFrame, similarity: float, block: int = BLOCK) -> DataFrame:
     """``node, component``: which documents of ``signed(id, signature)`` are linked by similar pairs.
     The signatures must all differ. Documents without any link are left out.
 
-    Documents that agree in a whole band of their signature share a bucket. Comparing all
-    pairs of a bucket would take the square of its size, so its members are compared with a few
-    centres. Of each bucket, the centres are then done, as they have met everyone in it. Of the others
-    that have the same smallest neighbour, one goes on. What is left of the buckets meets
-    again, with more centres, until no bucket has two members. All links together give the groups.
+    Documents that agree in a whole band of their signature share a bucket, and all similar pairs of a
+    bucket count. Pairs that others already link needn't be compared, which spares most of them
+    in a large group of copies. Buckets of more than ``block`` documents are first dealt out to several
+    blocks. Then those of their members that aren't in the bucket's main component meet all others, block by block.
     """
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(COORDINATES // BAND_ROWS - 1)),
         lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * BAND_ROWS + 1, F.lit(BAND_ROWS))),
     )
     members = signed.where(F.length("signature") > 0).select("id", F.explode(bands).alias("bucket"))
-    links, centres = signed.sparkSession.createDataFrame([], "a long, b long"), 2
-    while True:
-        # the smallest id after flipping some bits is another member for each mask
-        masks = [i * int(GOLDEN) % (1 << 62) for i in range(1, centres - 1)]
-        others = [F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks]
-        chosen = members.groupBy("bucket").agg(F.array(F.min("id"), F.max("id"), *others).alias("centres"))
-        chosen = chosen.where("centres[0] != centres[1]").select("bucket", F.array_distinct("centres").alias("centres"))
-        met = members.join(chosen, "bucket").checkpoint()
-        if met.isEmpty():
-            return connected_components(links)
-        pairs = met.select("id", F.explode("centres").alias("centre")).where("id != centre")
-        pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        links = links.unionByName(_alike(pairs, signed, similarity).checkpoint())
-        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = ends.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("nearest"))
-        rest = met.where(~F.array_contains("centres", F.col("id"))).join(nearest, "id", "left")
-        rest = rest.groupBy("bucket", F.coalesce("nearest", "id").alias("group")).agg(F.min("id").alias("id"))
-        members, centres = rest.select("id", "bucket"), min(8 * centres, 64)
+    buckets = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("content")
+    )
+    # of buckets with the same members, one is enough
+    buckets = buckets.where("n > 1").groupBy("n", "least", "content").agg(F.min("bucket").alias("bucket"))
+    buckets = broadcast_if_small(buckets.select("bucket", "n").checkpoint())
+    shared = members.join(buckets, "bucket").checkpoint()
+
+    def dealt(n: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), F.ceil(n / block))
+
+    alone = shared.select(F.xxhash64("bucket", dealt(F.col("n"))).alias("group"), "id", F.col("id").alias("component"), F.lit(True).alias("asks"))
+    links = _links(alone, signed, similarity).checkpoint()
+    components = connected_components(links)
+    large = shared.where(F.col("n") > block)
+    if large.isEmpty():
+        return components
+
+    large = large.join(components.withColumnRenamed("node", "id"), "id", "left")
+    large = large.withColumn("component", F.coalesce("component", "id")).checkpoint()
+    main = large.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("bucket")
+    main = main.agg(F.max_by("component", "size").alias("main"), (F.sum("size") - F.max("size")).alias("others"))
+    large = large.join(broadcast_if_small(main.where("others > 0")), "bucket")
+
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / block) - 1))
+
+    n, others = F.col("n"), F.col("others")
+    asked = large.select("*", dealt(n).alias("i"), every(others).alias("j"), F.lit(False).alias("asks"))
+    asking = large.where("component != main").select("*", every(n).alias("i"), dealt(others).alias("j"), F.lit(True).alias("asks"))
+    met = asked.unionByName(asking).select(F.xxhash64("bucket", "i", "j").alias("group"), "id", "component", "asks")
+    return connected_components(links.unionByName(_links(met, signed, similarity).checkpoint()))
 
 
 def near_duplicates(

@@ -1,10 +1,12 @@
 import hashlib
+import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from bazaar.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
-from bazaar.llm.near_duplicates import near_duplicates, without_near_duplicates
+from bazaar.llm.near_duplicates import near_duplicates, signatures, similar_groups, without_near_duplicates
 from bazaar.llm.repeated_passages import without_repeated_passages
 
 SCHEMA = "doc_id long, text string, prefix string, id int"
@@ -76,6 +78,35 @@ def test_near_duplicates_join_edited_copies_only(docs):
         assert [i for i, c in classes.items() if c == classes[alone]] == [alone]
 
 
+@pytest.mark.parametrize("block", [2048, 100])
+def test_large_groups_of_edited_copies_match_brute_force(spark, block):
+    # made-up texts: each copy edits an earlier one, so that many are similar to few others
+    rng, texts = random.Random(5), []
+    for family in range(4):
+        copies = [[f"f{family}w{i}" for i in range(150)]]
+        while len(copies) < 400:
+            words = list(copies[rng.randrange(len(copies))])
+            for _ in range(rng.choice([1, 2, 3, 4])):
+                words[rng.randrange(len(words))] = f"e{rng.randrange(10**9)}"
+            copies.append(words)
+        texts += [" ".join(words) for words in copies]
+    order = rng.sample(range(len(texts)), len(texts))
+    docs = spark.createDataFrame([(i, texts[at]) for i, at in enumerate(order)], "doc_id long, text string")
+    signed = signatures(docs, "doc_id", "text").checkpoint()
+    signs = np.array([list(r.signature) for r in signed.orderBy("id").collect()], dtype=np.uint8)
+
+    component = np.arange(len(signs))
+    for i, sign in enumerate(signs):
+        same = signs == sign
+        shares_band = same.reshape(len(signs), -1, 8).all(axis=2).any(axis=1)
+        # 0.8 less a standard error of 0.025, and the 1 in 256 of others that look equal
+        linked = np.unique(component[shares_band & (same.mean(axis=1) >= 0.8 + 0.2 / 256 - 0.025)])
+        component[np.isin(component, linked)] = linked[0]
+    found = {r.node: r.component for r in similar_groups(signed, 0.8, block).collect()}
+    assert [found.get(i, i) for i in range(len(signs))] == component.tolist()
+    assert len(set(component.tolist())) > 4
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     first, expected = {}, {}
     for i, text, *_ in rows:
