@@ -13,15 +13,25 @@ KNOWN_FORMS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# a whole run of plain or of URL-safe base64 characters with its padding; "=" ends a name before its value
+CANDIDATE = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{20,}+(?![_-])=*|(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+=*"
+LEAST_CANDIDATE = 20
+# what issuers put before the random part of their keys
+KEY_PREFIX = (
+    r"(?<![A-Za-z0-9])(?:gh[oprsu]_|github_pat_|glpat-|sk-(?:proj-|ant-[a-z0-9]+-)?|[prs]k_(?:live|test)_|whsec_"
+    r"|xox[a-z]-(?:[0-9]+-)*|npm_|pypi-|hf_|dop_v1_|shp[a-z]+_)(?=[A-Za-z0-9_-]{17})"
+)
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 DIGITS = "0123456789"
 # a string's encoding is the first whose alphabet holds it and whose second pattern it matches
 ENCODINGS = [
-    ("hex", "0123456789abcdef", r"^[0-9a-f]+$", r"[a-f]"),
+    ("hex", DIGITS + "abcdef", r"^[0-9a-f]+$", r"[a-f]"),
+    ("upper hex", DIGITS + "ABCDEF", r"^[0-9A-F]+$", r"[0-9].*[A-F]|[A-F].*[0-9]"),
     ("base32", LETTERS + "234567", r"^[A-Z2-7]+=*$", r"[2-7]"),
     ("alphanumeric", DIGITS + LETTERS, r"^[A-Z0-9]+$", r"[0-9].*[A-Z]|[A-Z].*[0-9]"),
+    ("lower alphanumeric", DIGITS + LETTERS.lower(), r"^[a-z0-9]+$", r"[0-9].*[a-z]|[a-z].*[0-9]"),
     ("base64", LETTERS + LETTERS.lower() + DIGITS + "+/", r"^[A-Za-z0-9+/]+=*$", r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
+    ("URL-safe base64", LETTERS + LETTERS.lower() + DIGITS + "-_", r"^[A-Za-z0-9_-]+=*$", r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
 ]
 BINS_PER_DECADE = 4
 MOST_BINS = 1200
@@ -121,6 +131,23 @@ def _labelled(spans: Column, rank: int, kind: str) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), s["end"], F.lit(kind).alias("kind")))
 
 
+def _candidates(text: Column) -> Column:
+    """Strings to test, as an array of (start, end, token). One with a known key prefix is cut before
+    the prefix, which belongs to the key's place but not to the token."""
+
+    def cut(span: Column) -> Column:
+        whole = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        before = F.regexp_extract(whole, f"^(.*?){KEY_PREFIX}", 1)
+        middle = span["start"] + F.length(before)
+        key = F.regexp_replace(whole, f"^.*?{KEY_PREFIX}", "")
+        return F.array(
+            F.struct(span["start"].alias("start"), middle.alias("end"), before.alias("token")),
+            F.struct(middle.alias("start"), span["end"].alias("end"), key.alias("token")),
+        )
+
+    return F.filter(F.flatten(F.transform(find_spans(text, CANDIDATE), cut)), lambda c: c["end"] - c["start"] >= LEAST_CANDIDATE)
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row: its id and ``spans``, an array of (start, rank, end, kind), ordered by start and then by the kind's rank.
 
@@ -140,11 +167,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for rank, (kind, pattern, group, least) in enumerate(KNOWN_FORMS)
         )
     )
-    candidates = F.transform(
-        find_spans(F.col("text"), CANDIDATE),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]).alias("token")),
-    )
-    found = rows.select("id", known.alias("known"), candidates.alias("candidates")).checkpoint()
+    found = rows.select("id", known.alias("known"), _candidates(F.col("text")).alias("candidates")).checkpoint()
 
     tokens = found.select("id", "known", F.explode("candidates").alias("c"))
     free = ~F.exists("known", lambda k: (k["start"] < F.col("c.end")) & (k["end"] > F.col("c.start")))
