@@ -27,48 +27,62 @@ LEAST_STOP_WORDS = 0.1
 SHORT = 80
 
 
-def _decide(block: Block, has_article: bool) -> bool | None:
+def _decide(block: Block) -> bool | None:
     """Whether a block is main text, or None where it's too short to tell."""
     if block.boilerplate or block.linked > MOST_LINKED * len(block.text):
         return False
-    if has_article:
-        return block.article
     if len(block.text) < SHORT:
         return None
+    if block.article:
+        return True
     words = block.text.lower().split()
     return sum(word.strip(".,;:!?()\"'") in STOP_WORDS for word in words) >= LEAST_STOP_WORDS * len(words)
 
 
-def main_blocks(html: str) -> list[str]:
-    """Texts of the blocks that make up a page's article.
+def _nearest(verdicts: list[bool | None], otherwise: bool) -> list[bool]:
+    """For each place the nearest verdict. Of two equally near ones a good one wins; without any, it's ``otherwise``."""
+    far = len(verdicts) + 1
 
-    First, each block is judged by itself. Menus, footers, forms, adverts, comments and the like are
-    left out where the markup names them, as are blocks that consist mostly of links. Where the page marks its
-    article, the rest of the blocks in it are taken and those outside aren't. Elsewhere long blocks are
-    taken if enough of their words are stop words. Second, short blocks left open take the
-    verdict of the nearest decided block; between two equally near ones they are taken if either is.
-    """
-    blocks = html_blocks(html)
-    has_article = any(block.article and not block.boilerplate for block in blocks)
-    verdicts = [_decide(block, has_article) for block in blocks]
-    far = len(blocks) + 1
-
-    def nearest(order: range) -> dict[int, tuple[int, bool]]:
+    def look(order: range) -> dict[int, tuple[int, bool]]:
         found, away, last = {}, far, False
         for i in order:
             away, last = (0, verdicts[i]) if verdicts[i] is not None else (away + 1, last)
             found[i] = (away, bool(last))
         return found
 
-    before, after = nearest(range(len(blocks))), nearest(range(len(blocks) - 1, -1, -1))
-    taken = []
-    for i, block in enumerate(blocks):
+    before, after = look(range(len(verdicts))), look(range(len(verdicts) - 1, -1, -1))
+    nearest = []
+    for i in range(len(verdicts)):
         (near, good), (other, also) = before[i], after[i]
-        if min(near, other) > far:  # nothing on the page could be decided
-            good = also = True
-        if (good if near < other else also if other < near else good or also):
-            taken.append(block.text)
-    return taken
+        if min(near, other) > far:
+            good = also = otherwise
+        nearest.append(good if near < other else also if other < near else good or also)
+    return nearest
+
+
+def main_blocks(html: str) -> list[str]:
+    """Texts of the blocks that make up a page's article.
+
+    First, each block is judged by itself. Menus, footers, forms, adverts, comments and the like are
+    left out where the markup names them, as are blocks that consist mostly of links. Other long blocks are
+    taken if enough of their words are stop words, or if they lie in an article element. Second, short
+    blocks left open take the verdict of the nearest decided block; between two equally near ones they are
+    taken if either is.
+
+    An article's edge parts neighbours: short blocks inside look at the article's own text only, and those
+    outside at what is outside. Where nothing there is decided, those inside are taken, and those outside
+    are if no article on the page has main text. Articles may be mere teasers, so text outside them counts as well.
+    """
+    blocks = html_blocks(html)
+    verdicts = [_decide(block) for block in blocks]
+    inside = [verdict if block.article and not block.boilerplate else None for block, verdict in zip(blocks, verdicts)]
+    outside = [None if block.article else verdict for block, verdict in zip(blocks, verdicts)]
+    near_inside, near_outside = _nearest(inside, True), _nearest(outside, True not in inside)
+    return [
+        block.text
+        for block, verdict, within, around in zip(blocks, verdicts, near_inside, near_outside)
+        if (verdict if verdict is not None else within if block.article else around)
+    ]
 
 
 def extract_main_text(
