@@ -6,6 +6,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ DERIVED = T.StructType(
 )
 BATCH_RECORDS = 256
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+CHUNK_SIZE = re.compile(rb"[ \t]*([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 LINK = re.compile(r"<a\s[^>]*?href\s*=\s*[\"']([^\"'>]+)", re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
 
@@ -50,6 +52,50 @@ def build_record(fields: dict[str, str], block: bytes) -> bytes:
     return f"WARC/1.0\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
+def _unchunked(body: bytes) -> bytes:
+    parts, at = [], 0
+    while found := CHUNK_SIZE.match(body, at):
+        size = int(found[1], 16)
+        parts.append(body[found.end() : found.end() + size])
+        at = found.end() + size
+        if not size or at >= len(body):
+            return b"".join(parts)
+        if body[at : at + 2] != b"\r\n":
+            break
+        at += 2
+    return b"".join(parts) if parts and at == len(body) else body
+
+
+def _inflated(body: bytes, window_bits: int) -> bytes | None:
+    """All members of a compressed body, or None if it isn't one. A body that was cut off gives what it has."""
+    parts, rest = [], body
+    while rest:
+        member = zlib.decompressobj(window_bits)
+        try:
+            parts.append(member.decompress(rest))
+        except zlib.error:
+            break
+        rest = member.unused_data
+    return b"".join(parts) if parts else None
+
+
+def decoded_payload(payload: bytes, http: dict[str, str]) -> bytes:
+    """The payload without the transfer and content encodings that its headers name: chunked, gzip and deflate.
+
+    Some archives store bodies decoded, but keep the headers. Those are left as they are, as are other encodings.
+    """
+    named = f"{http.get('content-encoding', '')},{http.get('transfer-encoding', '')}"
+    for coding in reversed([name.strip().lower() for name in named.split(",")]):
+        if coding == "chunked":
+            payload = _unchunked(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            inflated = _inflated(payload, zlib.MAX_WBITS | 32)
+            if inflated is None and coding == "deflate":  # some servers leave out the zlib header
+                inflated = _inflated(payload, -zlib.MAX_WBITS)
+            payload = payload if inflated is None else inflated
+    return payload
+
+
 def plain_text(content: bytes, content_type: str) -> str | None:
     """The visible text of an HTML or text payload, one block a line; None for other types."""
     kind = content_type.partition(";")[0].strip().lower()
@@ -73,12 +119,13 @@ def derive(record: bytes) -> list[tuple]:
     status, http, payload = headers_of(rest[: int(length)] if length.isdigit() else rest)
     uri, date = source.get("warc-target-uri", ""), source.get("warc-date", "")
     payload_digest = source.get("warc-payload-digest") or digest(payload)
-    text = plain_text(payload, http.get("content-type", ""))
+    content = decoded_payload(payload, http)
+    text = plain_text(content, http.get("content-type", ""))
 
     notes = [("source-status", status), ("source-payload-digest", payload_digest)]
     notes += [(f"source-header-{name}", value) for name, value in http.items()]
     if text is not None:
-        page = payload.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
         notes += [("title", " ".join(found.split())) for found in TITLE.findall(page)[:1]]
         notes += [("outlink", " ".join(link.split())) for link in LINK.findall(page)]
     derived = [("metadata", "application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in notes))]
@@ -86,8 +133,8 @@ def derive(record: bytes) -> list[tuple]:
         derived.append(("conversion", "text/plain; charset=utf-8", text))
 
     out = []
-    for kind, content_type, content in derived:
-        block = content.encode("utf-8", "replace")
+    for kind, content_type, body in derived:
+        block = body.encode("utf-8", "replace")
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} of {source_id}')}>"
         fields = {
             "WARC-Type": kind,
@@ -108,7 +155,7 @@ def derive_records(responses: DataFrame, record_col: str = "record") -> DataFram
 
     Both refer to the response by its id and keep its address and date. The metadata record also keeps the
     response's HTTP status, headers and payload digest, and lists the page's title and links. The conversion record
-    holds the visible text; responses that aren't text get none. Ids of derived records follow from the
+    holds the visible text, compressed and chunked payloads being decoded first; responses that aren't text get none. Ids of derived records follow from the
     response's id, so a repeated run gives the same records, as do repeated responses. Null and
     empty records, and those of other types, give nothing.
     """
