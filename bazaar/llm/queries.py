@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.byte_bpe import decode_ids, encode_texts
 from bazaar.llm.exact_duplicates import exact_duplicates
+from bazaar.llm.lexical_search import search_documents
 from bazaar.llm.main_text import extract_main_text
 from bazaar.llm.near_duplicates import near_duplicates
 from bazaar.llm.packing import pack_documents
@@ -16,6 +17,8 @@ from bazaar.llm.quality_classifier import score_quality
 from bazaar.llm.quality_rules import judge_quality
 from bazaar.llm.repeated_passages import without_repeated_passages
 from bazaar.llm.secret_scan import KNOWN_FORMS, scan_secrets
+from bazaar.llm.sharding import balance_shards
+from bazaar.llm.token_alignment import align_tokens, score_links
 from bazaar.sources.tables import load_table
 
 
@@ -96,3 +99,25 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the rest."""
     cut = without_repeated_passages(load_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard, one of 16 of near equal size, and the slot in it that each document gets."""
+    placed = balance_shards(load_table(spark, tables_dir, "documents"), shards=16)
+    never = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", never, "tokens")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two vocabularies' tokens line up in each document, and how common its pairs of ids are."""
+    docs = load_table(spark, tables_dir, "documents")
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return scored.select(*counts, "groups_sha256")
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by weighted terms."""
+    return search_documents(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"), k=20)
