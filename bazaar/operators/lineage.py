@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import normalize_name_expr, parse_report_date, utc_date
 from bazaar.operators.joins import broadcast_if_small
+from bazaar.operators.running import totals_before
 from bazaar.schema import REPORT_COLUMNS
 
 
@@ -195,3 +196,53 @@ def status_transitions(bronze: DataFrame) -> DataFrame:
         (F.sum("lag_days") / F.sum("n")).alias("mean_lag_days"),
         F.max("longest").alias("max_lag_days"),
     )
+
+
+def run_audit(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """How each ingest run went: its duration, how many other runs it overlapped, and for a run that didn't succeed the
+    next one that did.
+
+    An end before the start counts as missing, as does an outcome that nobody recorded (``unknown``). Runs without an end are
+    left out of the overlaps. A run overlaps all that started before its end, but for those that ended by its start,
+    so running totals over the sorted times give the number without comparing runs with each other.
+    """
+    ended = F.when(F.col("ended_at") >= F.col("started_at"), F.col("ended_at")).alias("ended_at")
+    outcome = F.coalesce("outcome", F.lit("unknown")).alias("outcome")
+    audit = runs.join(results, "run_id", "left").select("run_id", "trigger", "started_at", ended, outcome)
+
+    spans = audit.where(F.col("ended_at").isNotNull()).select("started_at", "ended_at")
+    moment = F.inline(
+        F.array(
+            F.struct(F.col("started_at").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+            F.struct(F.col("ended_at").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+        )
+    )
+    times = spans.select(moment).groupBy("at").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    # runs that end as they start
+    instant = spans.where("started_at = ended_at").groupBy(F.col("started_at").alias("at")).agg(F.count(F.lit(1)).alias("instant"))
+    times = totals_before(times, "at", sums=("starts", "ends")).join(instant, "at", "left").checkpoint()
+    by_end = times.select(F.col("at").alias("ended_at"), F.col("starts_before").alias("_started"))
+    gone = F.col("ends_before") + F.col("ends")
+    by_start = times.select(F.col("at").alias("started_at"), gone.alias("_gone"), F.coalesce("instant", F.lit(0)).alias("_instant"))
+    # an instant run isn't among those that started before its end, nor are others at that instant
+    lasting = F.when(F.col("started_at") < F.col("ended_at"), F.lit(-1)).otherwise(F.col("_instant"))
+    overlapping = F.when(F.col("ended_at").isNotNull(), F.col("_started") - F.col("_gone") + lasting)
+
+    succeeded = F.min(F.when(F.col("outcome") == "succeeded", F.col("run_id"))).alias("success")
+    starts = audit.groupBy("started_at").agg(succeeded).withColumn("countdown", -F.unix_micros("started_at"))
+    later = totals_before(starts, "countdown", latest=("success",)).select("started_at", "success_before")
+    return (
+        audit.join(by_end, "ended_at", "left")
+        .join(by_start, "started_at", "left")
+        .join(later, "started_at", "left")
+        .select(
+            "run_id",
+            "trigger",
+            "started_at",
+            "ended_at",
+            "outcome",
+            ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6).alias("duration_s"),
+            overlapping.cast("bigint").alias("overlapping_runs"),
+            F.when(F.col("outcome") != "succeeded", F.col("success_before")).alias("recovered_by"),
+        )
+    )

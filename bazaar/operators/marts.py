@@ -26,6 +26,8 @@ from bazaar.functions import (
     round_money,
     utc_date,
 )
+from bazaar.operators.quantiles import count_values, exact_quantiles
+from bazaar.sources.storage import shared_root
 
 GOLD_MEASURES = ("total_revenue", "total_qty", "unique_orders", "order_lines")
 
@@ -40,7 +42,6 @@ def measure(name: str) -> Column:
         "lines": F.count(F.lit(1)),
         "avg_amount": F.avg("amount"),
         "mean_amount": F.avg("amount"),
-        "median_amount": F.median("amount"),
         "median_approx": F.percentile_approx("amount", 0.5, 10000),
     }
     return exprs[name].alias(name)
@@ -95,12 +96,20 @@ def realized_revenue(silver: DataFrame, by) -> DataFrame:
 
 
 def amount_center(silver: DataFrame, by=("category",)) -> DataFrame:
-    """Exact median beside mean amount per group.
-
-    The exact median keeps a value->count map per group, so its memory grows
-    with the number of distinct amounts, not with rows.
-    """
-    return sales_kpis(silver, list(by), ("lines", "mean_amount", "median_amount"))
+    """Exact median beside mean amount per group. Silver is read once, to count equal amounts."""
+    shared_root(silver.sparkSession)
+    by = list(by)
+    counted = count_values(silver, by, "amount").checkpoint()
+    known = F.when(F.col("amount").isNotNull(), F.col("n"))
+    means = counted.groupBy(*by).agg(
+        F.sum("n").alias("lines"), (F.sum(F.col("amount") * F.col("n")) / F.sum(known)).alias("mean_amount")
+    )
+    medians = exact_quantiles(counted, by, "amount", [0.5])
+    medians = medians.select(*(F.col(name).alias(f"_{name}") for name in by), F.col("quantiles")[0].alias("median_amount"))
+    same = F.lit(True)
+    for name in by:
+        same &= F.col(name).eqNullSafe(F.col(f"_{name}"))
+    return means.join(medians, same, "left").select(*by, "lines", "mean_amount", "median_amount")
 
 
 def approx_amount_median(silver: DataFrame, by=("category",)) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import parse_int, parse_loose_date, parse_number, value_kind
 from bazaar.operators.joins import broadcast_if_small
+from bazaar.operators.quantiles import count_values, exact_quantiles
 
 
 def _unpivot_row(df: DataFrame, names: list[str], fields: list[str], label: str = "column") -> DataFrame:
@@ -165,47 +166,24 @@ def value_type_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def numeric_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Project named numeric expressions (e.g. numbers read from text)."""
-    return df.select(*[expr.alias(name) for name, expr in columns.items()])
-
-
 def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = False) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column, NULLs ignored.
 
     Exact quartiles interpolate between closest ranks; ``approximate`` returns
-    observed values within 0.01% rank error in fixed memory.
+    observed values within 0.01% rank error in fixed memory, beside the count.
     """
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        q = (
-            F.percentile_approx(x, [0.25, 0.5, 0.75], 10000)
-            if approximate
-            else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        )
-        aggs += [
-            F.count(x).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"),
-            q.alias(f"{c}__q"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    one = df.agg(*aggs)
-    one = one.select(
-        *[
-            F.col(f"{c}__{f}")
-            for c in columns
-            for f in ("count", "mean", "std", "min", "max")
-        ],
-        *[F.col(f"{c}__q")[i].alias(f"{c}__q{p}") for c in columns for i, p in enumerate((25, 50, 75))],
-    )
+    numbers = [F.col(c).cast("double") for c in columns]
     if approximate:
-        fields = ["count", "q25", "q50", "q75"]
-    else:
-        fields = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-    return _unpivot_row(one, columns, fields)
+        aggs = [F.struct(F.lit(c), F.count(x), F.percentile_approx(x, [0.25, 0.5, 0.75], 10000)) for c, x in zip(columns, numbers)]
+        one = df.agg(F.array(*aggs).alias("found")).selectExpr("inline(found) AS (column, count, q)")
+        return one.select("column", "count", *(F.col("q")[i].alias(f"q{25 * (i + 1)}") for i in range(3)))
+    measures = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    one = df.agg(*(measure(x).alias(f"{c}__{name}") for c, x in zip(columns, numbers) for name, measure in measures.items()))
+    values = F.inline(F.array(*(F.struct(F.lit(c).alias("column"), x.alias("value")) for c, x in zip(columns, numbers))))
+    quartiles = exact_quantiles(count_values(df.select(values), ["column"], "value"), ["column"], "value", [0.25, 0.5, 0.75])
+    found = _unpivot_row(one, columns, list(measures)).join(F.broadcast(quartiles), "column", "left")
+    quarters = [F.col("quantiles")[i].alias(f"q{25 * (i + 1)}") for i in range(3)]
+    return found.select("column", "count", "mean", "std", "min", *quarters, "max")
 
 
 def nulls_by_group(df: DataFrame, missing: Column, by: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.operators import clean, marts
-from bazaar.sources.tables import WriteReport, read_partition, refuse_self_overwrite, unmark_empty, write_verified
-from bazaar.streaming.ingest import MAX_FILE_AGE, IngestReport, ingest_available
+from bazaar.sources.tables import WriteReport, read_partition, read_table, refuse_self_overwrite, write_verified
+from bazaar.streaming.ingest import IngestReport, ingest_available, read_bronze
 
 log = logging.getLogger(__name__)
 
@@ -38,33 +38,39 @@ def silver_schema() -> T.StructType:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where one pipeline instance keeps its layers."""
+    """Where one pipeline instance keeps its layers, and in which table format."""
 
     root: str
+    fmt: str = "parquet"
+
+    def _table(self, name: str) -> str:
+        return f"{self.root}/{name}" if self.fmt == "parquet" else f"{self.root}/{self.fmt}/{name}"
 
     @property
     def bronze(self) -> str:
-        return f"{self.root}/bronze"
+        return self._table("bronze")
 
     @property
     def bronze_checkpoint(self) -> str:
         return f"{self.root}/bronze_checkpoint"
 
+    @property
+    def refused(self) -> str:
+        """Landed files that aren't the report."""
+        return f"{self.root}/refused"
+
     @property
     def silver(self) -> str:
-        return f"{self.root}/silver"
+        return self._table("silver")
 
     def gold(self, name: str) -> str:
-        return f"{self.root}/gold/{name}"
+        return self._table(f"gold/{name}")
 
 
-def bronze_ingest(
-    spark: SparkSession, landing: str, layout: Layout, timeout: float | None = None, max_file_age: str = MAX_FILE_AGE
-) -> IngestReport:
-    """Landing files to bronze, then stop once every landed file is in."""
-    return ingest_available(
-        spark, landing, layout.bronze, layout.bronze_checkpoint, timeout, max_file_age=max_file_age
-    )
+def bronze_ingest(spark: SparkSession, landing: str, layout: Layout, timeout: float | None = None, **options) -> IngestReport:
+    """Landing files to bronze, then stop once every landed file is in. ``options`` are those of
+    ``ingest_available``; with ``refused_path`` bad files are set aside instead of stopping the job."""
+    return ingest_available(spark, landing, layout.bronze, layout.bronze_checkpoint, timeout, fmt=layout.fmt, **options)
 
 
 @dataclass(frozen=True)
@@ -77,21 +83,22 @@ class SilverReport:
         return self.bronze_rows - self.silver_rows
 
 
-def silver_clean(bronze: DataFrame, path: str, spec: clean.CleaningSpec = clean.SALES_SPEC) -> SilverReport:
+def silver_clean(
+    bronze: DataFrame, path: str, spec: clean.CleaningSpec = clean.SALES_SPEC, fmt: str = "parquet"
+) -> SilverReport:
     """Type, fill and deduplicate bronze, overwrite silver partitioned by category,
     and report the bronze count, the silver count read back and rows removed.
 
     Bronze is counted by itself, which reads no column of a stored table."""
-    report = write_verified(clean.silver_rows(bronze, spec), path, partition_by=list(spec.partition_by))
+    report = write_verified(clean.silver_rows(bronze, spec), path, fmt, list(spec.partition_by))
     bronze_rows = bronze.count()
     result = SilverReport(bronze_rows, report.rows_read)
     log.info("silver %s: bronze %d, silver %d, removed %d", path, bronze_rows, result.silver_rows, result.removed)
     return result
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.schema(silver_schema()).parquet(path).select(*clean.SALES_SPEC.columns)
-    return stored.withColumns({c: unmark_empty(F.col(c)) for c in clean.SALES_SPEC.partition_by})
+def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, path, fmt, silver_schema()).select(*clean.SALES_SPEC.columns)
 
 
 def read_category(spark: SparkSession, path: str, category: str) -> DataFrame:
@@ -106,7 +113,7 @@ def gold_publish(spark: SparkSession, silver: DataFrame, layout: Layout) -> Data
     # submitted together so the cluster runs them side by side.
     with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
         futures = {
-            name: pool.submit(write_verified, build(silver), layout.gold(name)) for name, build in GOLD_TABLES.items()
+            name: pool.submit(write_verified, build(silver), layout.gold(name), layout.fmt) for name, build in GOLD_TABLES.items()
         }
         reports: list[tuple[str, WriteReport]] = [(name, f.result()) for name, f in futures.items()]
     return spark.createDataFrame(
@@ -120,18 +127,18 @@ def run_pipeline(
     landing: str,
     layout: Layout,
     landed_rows: int | None = None,
-    max_file_age: str = MAX_FILE_AGE,
+    **options,
 ) -> DataFrame:
     """Ingestion, cleaning and gold publication in order, with one row count per layer.
 
     ``landed_rows`` is the number of lines delivered to the landing zone, when
     the caller knows it; bronze, silver and gold counts are of the tables as
-    written and read back.
+    written and read back. ``options`` are those of ``bronze_ingest``.
     """
-    bronze_ingest(spark, landing, layout, max_file_age=max_file_age)
-    bronze = spark.read.parquet(layout.bronze)
-    silver_report = silver_clean(bronze, layout.silver)
-    silver = read_silver(spark, layout.silver)
+    bronze_ingest(spark, landing, layout, **options)
+    bronze = read_bronze(spark, layout.bronze, layout.fmt)
+    silver_report = silver_clean(bronze, layout.silver, fmt=layout.fmt)
+    silver = read_silver(spark, layout.silver, layout.fmt)
     gold = {r.gold_table: r.rows_read for r in gold_publish(spark, silver, layout).collect()}
     layers = []
     if landed_rows is not None:

@@ -10,6 +10,7 @@ from bazaar.operators import lineage, marts
 from bazaar.operators.layers import bronze_rows, report_rows
 from bazaar.operators.lineage import assign_runs
 from bazaar.plans import jobs
+from bazaar.plans.refresh import refresh_by_runs
 from bazaar.sources.report_csv import export_by_day
 from bazaar.sources.storage import fresh_path
 from bazaar.sources.tables import load_table, overwrite_table
@@ -101,3 +102,11 @@ def day_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw report split into CSV file sets per date text; rows per day key."""
     raw = report_rows(load_table(spark, tables_dir, "order_lines"))
     return export_by_day(raw, fresh_path(spark, "export-by-day"))
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver and daily revenue brought up to date run by run; one row per ingest run with what it changed."""
+    runs = load_table(spark, tables_dir, "ingest_runs")
+    by_run = assign_runs(_bronze(spark, tables_dir), runs, "landed_at")
+    in_order = [r.run_id for r in runs.orderBy("started_at", "run_id").select("run_id").collect()]
+    return refresh_by_runs(by_run, fresh_path(spark, "refresh"), in_order)

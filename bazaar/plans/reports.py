@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import parse_int, parse_number
-from bazaar.operators import clean, lineage, marts, profile
+from bazaar.operators import clean, lineage, marts, products, profile
 from bazaar.operators.layers import bronze_rows, report_rows
-from bazaar.operators.products import product_abc
 from bazaar.schema import ADDRESS_COLUMNS, LINE_KEY, REPORT_COLUMNS
 from bazaar.sources.tables import load_table
 
@@ -64,7 +63,7 @@ def status_fulfillment_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def product_abc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products ranked by revenue and classed by their cumulative share."""
-    return product_abc(silver(spark, tables_dir, ["sku", "amount"]))
+    return products.product_abc(silver(spark, tables_dir, ["sku", "amount"]))
 
 
 def monthly_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,3 +318,13 @@ def ingest_by_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_line_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lineage.late_line_lag(bronze(spark, tables_dir))
+
+
+def bought_together_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that share orders, for bundles and recommendations."""
+    return products.bought_together(silver(spark, tables_dir, ["order_id", "sku"]))
+
+
+def run_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each ingest run took, which failed or overlapped, and which run made good for it."""
+    return lineage.run_audit(load_table(spark, tables_dir, "ingest_runs"), load_table(spark, tables_dir, "run_results"))

@@ -477,3 +477,26 @@ starts AS (
 )
 SELECT order_id, sku, CAST(period AS INTEGER) AS period, status, landed_at AS valid_from, valid_to,
   valid_to IS NULL AS is_current FROM starts"""
+BOUGHT_TOGETHER = f"""WITH {_BRONZE},
+items AS (SELECT DISTINCT order_id, sku FROM bronze WHERE order_id IS NOT NULL AND sku IS NOT NULL),
+sold AS (SELECT sku, count(*) AS orders FROM items GROUP BY 1),
+pairs AS (
+  SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS orders
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.sku < b.sku GROUP BY 1, 2
+)
+SELECT sku_a, sku_b, p.orders, a.orders AS orders_a, b.orders AS orders_b,
+  CAST(p.orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM items) / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM pairs p JOIN sold a ON a.sku = sku_a JOIN sold b ON b.sku = sku_b"""
+RUN_AUDIT = """WITH audit AS (
+  SELECT run_id, trigger, started_at, CASE WHEN r.ended_at >= started_at THEN r.ended_at END AS ended_at,
+    coalesce(r.outcome, 'unknown') AS outcome
+  FROM ingest_runs LEFT JOIN run_results r USING (run_id)
+)
+SELECT run_id, trigger, started_at, ended_at, outcome, epoch(ended_at) - epoch(started_at) AS duration_s,
+  CASE WHEN ended_at IS NOT NULL THEN (
+    SELECT count(*) FROM audit o WHERE o.run_id <> a.run_id AND o.started_at < a.ended_at AND a.started_at < o.ended_at
+  ) END AS overlapping_runs,
+  CASE WHEN outcome <> 'succeeded' THEN (
+    SELECT arg_min(o.run_id, (o.started_at, o.run_id)) FROM audit o WHERE o.outcome = 'succeeded' AND o.started_at > a.started_at
+  ) END AS recovered_by
+FROM audit a"""

@@ -35,3 +35,49 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it. PySpark has no public call for single files."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file, replacing what an earlier attempt wrote there. It takes milliseconds, where a Spark job takes
+    a good part of a second."""
+    files, target = _file_system(spark, path)
+    out = files.create(target, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of one small file, or None if there is none."""
+    files, target = _file_system(spark, path)
+    if not files.exists(target):
+        return None
+    stream = files.open(target)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, none if it doesn't exist."""
+    files, target = _file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(target)] if files.exists(target) else []
+
+
+def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, str, float]]:
+    """(path, name, modification time in seconds) of the files without content under a folder or glob. Spark's
+    readers and streams leave them out."""
+    files, target = _file_system(spark, pattern)
+    found = []
+    for status in files.globStatus(target) or []:
+        inside = files.listStatus(status.getPath()) if status.isDirectory() else [status]
+        found += [(s.getPath().toString(), s.getPath().getName(), s.getModificationTime() / 1000) for s in inside if s.isFile() and s.getLen() == 0]
+    return found

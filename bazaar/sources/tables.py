@@ -20,9 +20,15 @@ def read_csv(
 ) -> DataFrame:
     """Batch scan of CSV files with a header. Without a schema every column is
     text unless ``infer`` asks Spark to sample types (an extra pass over the data).
-    Quotes are doubled inside quoted fields, and white space is kept."""
+    Quotes are doubled inside quoted fields, which may hold line breaks, and white space is kept. One task reads
+    each file."""
     reader = spark.read.options(
-        header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+        header="true",
+        quote='"',
+        escape='"',
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
+        multiLine="true",
     )
     if schema is not None:
         # a header in another order than the schema fails instead of swapping values
@@ -35,13 +41,33 @@ def read_csv(
 def read_table(
     spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None
 ) -> DataFrame:
-    """Full scan of a layer by path. A declared schema keeps partition values as written."""
+    """Full scan of a layer by path. Empty text and NULL come back from partition values as they were written. A declared
+    schema also keeps digits in them as text ('007')."""
+    stored = _stored_table(spark, path, fmt, schema)
+    texts = [name for name in _partition_columns(stored) if stored.schema[name].dataType == T.StringType()]
+    return stored.withColumns({name: unmark_text(F.col(name)) for name in texts}) if texts else stored
+
+
+def _stored_table(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None) -> DataFrame:
+    """A table with its partition values as the folders name them."""
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
 
 
+def _relations(df: DataFrame) -> list:
+    """The JVM's description of each file table that ``df`` reads. PySpark has no public call for it."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = [leaves.apply(i) for i in range(leaves.size())]
+    found = [leaf.relation() for leaf in found if leaf.getClass().getSimpleName() == "LogicalRelation"]
+    return [relation for relation in found if relation.getClass().getSimpleName() == "HadoopFsRelation"]
+
+
+def _partition_columns(df: DataFrame) -> list[str]:
+    return [name for relation in _relations(df) for name in relation.partitionSchema().fieldNames()]
+
+
 def _location(uri: str) -> tuple[str, str]:
     parts = urlparse(uri)
     return parts.netloc, parts.path.rstrip("/")
@@ -49,17 +75,8 @@ def _location(uri: str) -> tuple[str, str]:
 
 def input_roots(df: DataFrame) -> list[str]:
     """The folders and files that the scans of ``df`` were opened with, not the files below them."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    roots = []
-    for i in range(leaves.size()):
-        leaf = leaves.apply(i)
-        if leaf.getClass().getSimpleName() != "LogicalRelation":
-            continue
-        relation = leaf.relation()
-        if relation.getClass().getSimpleName() == "HadoopFsRelation":
-            paths = relation.location().rootPaths()
-            roots += [paths.apply(k).toString() for k in range(paths.size())]
-    return roots
+    paths = [relation.location().rootPaths() for relation in _relations(df)]
+    return [found.apply(i).toString() for found in paths for i in range(found.size())]
 
 
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
@@ -82,22 +99,26 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
-# Folder names can't tell empty text from NULL, so empty partition values are stored under this name.
-EMPTY_PARTITION = "__EMPTY__"
+# Folder names can't tell empty text from NULL. Text that a folder couldn't give back gets this mark in front.
+TEXT_MARK = "__EMPTY__"
+# The folder name that Spark takes for NULL.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def mark_empty(value: Column) -> Column:
-    return F.when(value == "", F.lit(EMPTY_PARTITION)).otherwise(value)
+def mark_text(value: Column) -> Column:
+    """Text as a folder name that ``unmark_text`` turns back into just this text."""
+    unclear = (value == "") | value.startswith(TEXT_MARK) | (value == NULL_FOLDER)
+    return F.when(unclear, F.concat(F.lit(TEXT_MARK), value)).otherwise(value)
 
 
-def unmark_empty(value: Column) -> Column:
-    return F.when(value == EMPTY_PARTITION, F.lit("")).otherwise(value)
+def unmark_text(value: Column) -> Column:
+    return F.when(value.startswith(TEXT_MARK), F.substring(value, len(TEXT_MARK) + 1, 2**31 - 1)).otherwise(value)
 
 
 def _partitioned(df: DataFrame, by: list[str]) -> DataFrame:
-    """Rows dealt out by partition value, with empty text marked."""
+    """Rows dealt out by partition value, with text marked where a folder name would lose it."""
     texts = [name for name, kind in df.dtypes if name in by and kind == "string"]
-    return df.withColumns({name: mark_empty(F.col(name)) for name in texts}).hint("rebalance", *by)
+    return df.withColumns({name: mark_text(F.col(name)) for name in texts}).hint("rebalance", *by)
 
 
 def overwrite_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
@@ -105,7 +126,7 @@ def overwrite_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "p
 
     Rows are rebalanced on the partition columns first, so each folder gets few
     files, while adaptive execution splits a dominant value over several tasks.
-    Empty text is stored as ``EMPTY_PARTITION``; ``unmark_empty`` restores it.
+    ``read_table`` and ``read_partition`` give all text back as written.
     A plan that reads the target itself is refused.
     """
     refuse_self_overwrite(df, path)
@@ -122,10 +143,7 @@ def read_partition(
 ) -> DataFrame:
     """Rows of one partition value. The equality reaches the file listing as a
     partition filter, so the other values' folders are never opened."""
-    stored = EMPTY_PARTITION if value == "" else value
-    cond: Column = F.col(column).isNull() if value is None else F.col(column) == F.lit(stored)
-    found = read_table(spark, path, fmt, schema).where(cond)
-    return found.withColumn(column, F.lit("")) if value == "" else found
+    return read_table(spark, path, fmt, schema).where(F.col(column).eqNullSafe(F.lit(value)))
 
 
 @dataclass(frozen=True)

@@ -1,46 +1,42 @@
 """Stream landed report files into an append-only bronze table.
 
-The landing zone is watched by Spark's file source: each CSV file is read
-once, in modification-time order, with every field as text. Inside each
-micro-batch the header line of every file is recognised by name and the
-file's lines are placed in the standard columns accordingly, so a file with
-reordered columns lands correctly and a file with foreign names stops the
-stream.
+The landing zone is watched by Spark's file source, which hands over each new file
+once, in modification-time order. A micro-batch first decides on its files, one row each, and
+then reads the lines of those that it takes. Every file's first record names its columns, so a file with reordered columns
+lands correctly.
 
 Guarantees:
 
 * **A file name lands once.** A name delivered again (in a later batch, or
-  twice within one batch) is skipped; the earliest delivery wins. Names already
-  taken are kept in a small registry next to the stream's checkpoint, one row
-  per file.
+  twice within one batch) is skipped; the earliest good delivery wins, so a refused file can be mended and sent again. A log next to the
+  stream's checkpoint has one entry per file that was taken or refused.
+* **Bad files don't get in.** A file is refused if it's empty, if its header isn't the report's column names once
+  each, or if a record has more or fewer cells. It stops the stream, or is set aside whole where a folder for
+  refused files is given, and the stream goes on.
 * **Retries are idempotent.** Each micro-batch overwrites its own
   ``ingest_batch=<id>`` folder of bronze, so a batch replayed after a failure
-  replaces its own output instead of adding to it; registry entries carry
-  their batch id, and a replay ignores those of its own earlier attempt.
+  replaces its own output instead of adding to it.
 * **Lineage.** ``source_file`` is the delivered file name, ``ingest_timestamp``
   the time the micro-batch was written, one value per micro-batch.
 """
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaar.functions import file_name_of
-from bazaar.schema import REPORT_COLUMNS, positional_text_schema
-from bazaar.sources.report_csv import (
-    CSV_READ_OPTIONS,
-    READ_CELLS,
-    WIDTH,
-    align_by_header,
-    check_header_rows,
-    file_headers,
-)
+from bazaar.schema import REPORT_COLUMNS, normalize_name, positional_text_schema
+from bazaar.sources.report_csv import CSV_READ_OPTIONS, HeaderError
+from bazaar.sources.storage import empty_files
+from bazaar.streaming.file_log import FileEntry, FileLog
 
 BRONZE_COLUMNS = [*REPORT_COLUMNS, "source_file", "ingest_timestamp"]
 
@@ -65,23 +61,19 @@ def stream_landed_files(
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
     max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
-    """A streaming DataFrame of every line of every CSV file landing under ``landing_path``
-    (a folder or glob), as text cells plus the file's path and modification time.
+    """A streaming DataFrame with one row for each file landing under ``landing_path`` (a folder or
+    glob): its path, as Spark reads it and as it names it, its modification time in seconds and its size. No content is read.
 
     Files older than the newest one seen by more than ``max_file_age`` are skipped after the
     first batch. A shorter age bounds what the stream has to remember.
     """
     return (
-        spark.readStream.schema(positional_text_schema(WIDTH + 1))
-        .options(**CSV_READ_OPTIONS)
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .option("maxFileAge", max_file_age)
-        .csv(landing_path)
-        .select(
-            *READ_CELLS,
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_modification_time").alias("_file_time"),
-        )
+        .load(landing_path)
+        .selectExpr("path", "_metadata.file_path AS file", "unix_micros(modificationTime) / 1e6D AS file_time", "length")
     )
 
 
@@ -102,100 +94,144 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet
     return writer.start(path)
 
 
-def _read_registry(spark: SparkSession, root: str) -> DataFrame | None:
-    """The ingested-files registry, or None before the first batch wrote it."""
-    try:
-        return spark.read.schema(REGISTRY_SCHEMA).json(root)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+File = Row("path", "file", "file_time", "length", "name")
+LINES_SCHEMA = positional_text_schema().add("_misfit", T.StringType())
 
 
-REGISTRY_SCHEMA = "source_file string, file_path string, file_time timestamp, ingest_batch bigint"
+def _exact(paths: list[str]) -> list[str]:
+    """Paths whose special characters aren't taken for a pattern."""
+    return [re.sub(r"([\\*?{}\[\]])", r"\\\1", path) for path in paths]
 
 
-def _write_registry(spark: SparkSession, root: str, batch_id: int, entries: list[tuple]) -> None:
-    """Append the files one micro-batch ingested to the registry folder.
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every record of some CSV files as text cells, in each file's order by ``_row``. ``_misfit`` holds
+    the record itself where it hasn't as many cells as the report."""
+    lines = spark.read.schema(LINES_SCHEMA).options(**CSV_READ_OPTIONS).option("columnNameOfCorruptRecord", "_misfit").csv(_exact(paths))
+    return lines.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _row")
 
-    Entries carry their ``ingest_batch``; a replayed batch ignores entries of
-    its own id, so appending again after a failed attempt is harmless.
-    ``entries`` is this batch's file list (at most ``maxFilesPerTrigger`` rows).
-    """
-    if not entries:
-        return
-    rows = spark.createDataFrame(
-        [(*e, batch_id) for e in entries],
-        "source_file string, file_path string, file_time timestamp, ingest_batch bigint",
-    )
-    rows.coalesce(1).write.mode("append").json(root)
+
+def _header_names(first: Row | None) -> list[str]:
+    """The normalised names in a file's first record."""
+    if first is None:
+        return []
+    *cells, misfit = first
+    if misfit is not None:
+        cells = next(csv.reader([misfit]), [])
+    return [normalize_name(cell or "") for cell in cells]
+
+
+def _judge(entry: FileEntry, size: int, found: Row | None) -> list[str]:
+    """Note in ``entry`` what a file holds and what is wrong with it; returns its header names."""
+    names = _header_names(found and found.first)
+    seen: set[str] = set()
+    entry.missing_names = [name for name in REPORT_COLUMNS if name not in names]
+    for name in names:
+        if name in seen or name not in REPORT_COLUMNS:
+            entry.extra_names.append(name)
+        seen.add(name)
+    if size == 0:
+        entry.problem = "empty"
+    elif entry.missing_names or entry.extra_names:
+        entry.problem = "names"
+    elif found.misfits:
+        entry.problem = "cells"
+    else:
+        entry.rows = found.records - 1
+    return names
 
 
 @dataclass
 class BronzeWriter:
-    """The ``foreachBatch`` body: align, skip names already taken, append.
+    """The ``foreachBatch`` body: decide on the files, then write the lines of those that are taken.
 
-    Per batch, the file-level facts (one row per file, at most
-    ``maxFilesPerTrigger`` of them) come to the driver once: header layouts
-    are validated there and the earliest delivery of each name chosen. The
-    registry is then probed for just those names, and the lines are written
-    in one pass over the batch.
+    Facts on the files come to the driver, one row each for at most ``maxFilesPerTrigger`` of them. The lines are read
+    once and kept until they're written.
     """
 
+    spark: SparkSession
+    landing_path: str
     bronze_path: str
-    registry_path: str
+    log: FileLog
+    refused_path: str | None = None
+    fmt: str = "parquet"
+    index_type: str = "bigint"
     batches: list[int] = field(default_factory=list)
+    rows: int = 0
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        landed = batch.withColumn("name", file_name_of("file")).collect()
+        if self.refused_path:
+            landed += [File(path, path, at, 0, name) for path, name, at in empty_files(self.spark, self.landing_path)]
+        taken, refused = self.log.known([file.name for file in landed], batch_id)
+        new = [file for file in landed if file.name not in taken and file.file not in refused]
+        files = sorted(new, key=lambda f: (f.file_time, f.file))
+        entries = [FileEntry(f.name, f.file, f.file_time, batch_id) for f in files]
+        lines = None
         try:
-            self._write(batch.sparkSession, batch, batch_id)
+            if filled := [f.path for f in files if f.length]:
+                lines = _read_lines(self.spark, filled).persist()
+            entries = self._take(batch_id, files, entries, lines)
         finally:
-            batch.unpersist()
+            if lines is not None:
+                lines.unpersist()
+        self.log.add(batch_id, entries)
         self.batches.append(batch_id)
-
-    def _write(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        files = file_headers(batch).withColumn("source_file", file_name_of("_file")).collect()
-        check_header_rows(files)
-        first: dict[str, tuple] = {}
-        for f in files:
-            if f.source_file not in first or (f._file_time, f._file) < (first[f.source_file]._file_time, first[f.source_file]._file):
-                first[f.source_file] = f
-        registry = _read_registry(spark, self.registry_path) if first else None
-        taken = set()
-        if registry is not None:
-            taken = {
-                r[0]
-                for r in registry.where(
-                    (F.col("ingest_batch") < F.lit(batch_id)) & F.col("source_file").isin(list(first))
-                )
-                .select("source_file")
-                .distinct()
-                .collect()
-            }
-        keep = [f for name, f in first.items() if name not in taken]
-        # The write time travels in the per-file table rather than as a literal,
-        # so every micro-batch runs the same generated code.
+        self.rows += sum(entry.rows for entry in entries)
+
+    def _take(self, batch_id: int, files: list[Row], entries: list[FileEntry], lines: DataFrame | None) -> list[FileEntry]:
+        """Write the lines of good files and set bad ones aside. Returns the entries to log, which leave out repeated deliveries."""
+        found = {}
+        if lines is not None:
+            first = f"min_by(struct({', '.join(LINES_SCHEMA.names)}), _row) AS first"
+            facts = lines.groupBy("_file").agg(
+                F.expr(first), F.expr("min(_row) AS start"), F.expr("count(*) AS records"), F.expr("count(_misfit) AS misfits")
+            )
+            found = {r["_file"]: r for r in facts.collect()}
         written_at = dt.datetime.now(dt.timezone.utc)
-        chosen = spark.createDataFrame(
-            [(f._file, f.source_file, f._layouts[0], f._file_time, written_at) for f in keep],
-            "_file string, source_file string, _pos array<int>, file_time timestamp, ingest_timestamp timestamp",
-        )
-        lines = align_by_header(batch, chosen, bounded=True).join(
-            F.broadcast(chosen.select("_file", "source_file", "ingest_timestamp")), "_file", "inner"
+        taken: dict[str, tuple] = {}
+        refused, logged = [], []
+        for file, entry in zip(files, entries):
+            facts = found.get(file.file)
+            names = _judge(entry, file.length, facts)
+            if entry.problem:
+                refused.append((file, entry))
+            elif file.name in taken:
+                continue
+            else:
+                places = [names.index(name) + 1 for name in REPORT_COLUMNS]
+                taken[file.name] = (file.file, facts.start, places, file.name, written_at)
+            logged.append(entry)
+        if refused:
+            self._refuse(batch_id, refused)
+        if lines is None:
+            return logged
+        # The write time travels in this table rather than as a literal, so that all micro-batches run the same generated code.
+        chosen = self.spark.createDataFrame(
+            [*taken.values()], "_file string, _start bigint, _places array<int>, source_file string, ingest_timestamp timestamp"
         )
-        out = lines.select(*REPORT_COLUMNS, "source_file", "ingest_timestamp")
-        _write_batch_partition(out, self.bronze_path, batch_id)
-        _write_registry(spark, self.registry_path, batch_id, [(f.source_file, f._file, f._file_time) for f in keep])
-
-
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the folder of one micro-batch (``ingest_batch=<id>``) under ``path``.
-
-    Readers of ``path`` see ``ingest_batch`` as a partition column; a replayed
-    batch overwrites only its own folder.
-    """
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/ingest_batch={batch_id}")
+        cells = f"array({', '.join(LINES_SCHEMA.names[:-1])})"
+        named = [f"element_at({cells}, _places[{i}]) AS `{name}`" for i, name in enumerate(REPORT_COLUMNS)]
+        named[0] = f"try_cast(element_at({cells}, _places[0]) AS {self.index_type}) AS `index`"
+        out = lines.join(F.broadcast(chosen), "_file").where("_row > _start")
+        out = out.selectExpr(*named, "source_file", "ingest_timestamp")
+        # readers of the table see the batch as a partition column
+        out.write.format(self.fmt).mode("overwrite").save(f"{self.bronze_path.rstrip('/')}/ingest_batch={batch_id}")
+        return logged
+
+    def _refuse(self, batch_id: int, refused: list[tuple[Row, FileEntry]]) -> None:
+        """Set files aside whole, with the reason, or stop the stream."""
+        if self.refused_path is None:
+            reasons = [f"{entry.file_path}: {entry.problem}, lacks {entry.missing_names}, has {entry.extra_names}" for _, entry in refused]
+            raise HeaderError(f"files that aren't the report: {reasons[:20]}")
+        reasons = [(file.file, file.name, entry.problem, file.file_time) for file, entry in refused]
+        reasons = self.spark.createDataFrame(reasons, "file string, source_file string, problem string, file_time double")
+        if filled := _exact([file.path for file, _ in refused if file.length]):
+            whole = self.spark.read.format("binaryFile").load(filled).selectExpr("_metadata.file_path AS file", "content")
+        else:
+            whole = self.spark.createDataFrame([], "file string, content binary")
+        kept = reasons.join(whole, "file", "left")
+        kept = kept.select("source_file", "problem", F.timestamp_micros((F.col("file_time") * 1e6).cast("long")).alias("file_time"), "content")
+        kept.write.mode("overwrite").parquet(f"{self.refused_path.rstrip('/')}/ingest_batch={batch_id}")
 
 
 @dataclass(frozen=True)
@@ -206,6 +242,11 @@ class IngestReport:
     rows: int
 
 
+def file_log(spark: SparkSession, checkpoint: str) -> FileLog:
+    """The log of the stream that keeps its checkpoint there."""
+    return FileLog(spark, f"{checkpoint.rstrip('/')}/ingested_files")
+
+
 def start_ingest(
     spark: SparkSession,
     landing_path: str,
@@ -213,9 +254,12 @@ def start_ingest(
     checkpoint: str,
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
     max_file_age: str = MAX_FILE_AGE,
+    refused_path: str | None = None,
+    fmt: str = "parquet",
+    index_type: str = "bigint",
 ) -> tuple[StreamingQuery, BronzeWriter]:
     """Start the ingest stream on everything landed now, then stop by itself."""
-    writer = BronzeWriter(bronze_path, f"{checkpoint.rstrip('/')}/ingested_files")
+    writer = BronzeWriter(spark, landing_path, bronze_path, file_log(spark, checkpoint), refused_path, fmt, index_type)
     query = (
         stream_landed_files(spark, landing_path, max_files_per_trigger, max_file_age)
         .writeStream.foreachBatch(writer)
@@ -232,16 +276,16 @@ def ingest_available(
     bronze_path: str,
     checkpoint: str,
     timeout: float | None = None,
-    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
-    max_file_age: str = MAX_FILE_AGE,
+    **options,
 ) -> IngestReport:
     """Ingest every file landed so far and return once it is done.
 
     Restarting on the same checkpoint resumes: files already read are not read
-    again and names already ingested are skipped. Raises if the stream fails or
-    the timeout (seconds) expires first.
+    again and names already handled are skipped. Raises if the stream fails or
+    the timeout (seconds) expires first. ``options`` are those of ``start_ingest``: ``refused_path`` is the folder for
+    refused files, ``fmt`` the format of bronze, and ``index_type`` ``string`` keeps row numbers as written.
     """
-    query, writer = start_ingest(spark, landing_path, bronze_path, checkpoint, max_files_per_trigger, max_file_age)
+    query, writer = start_ingest(spark, landing_path, bronze_path, checkpoint, **options)
     try:
         finished = query.awaitTermination(timeout) if timeout is not None else query.awaitTermination()
         if timeout is not None and not finished:
@@ -249,12 +293,9 @@ def ingest_available(
     finally:
         if query.isActive:
             query.stop()
-    rows = 0
-    if writer.batches:
-        rows = read_bronze(spark, bronze_path).where(F.col("ingest_batch").isin(writer.batches)).count()
-    return IngestReport(tuple(writer.batches), rows)
+    return IngestReport(tuple(writer.batches), writer.rows)
 
 
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+def read_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
     """The bronze table with its ingestion batch."""
-    return spark.read.parquet(bronze_path)
+    return spark.read.format(fmt).load(bronze_path)

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("order_lines", "landing_files", "ingest_runs")
+TABLES = ("order_lines", "landing_files", "ingest_runs", "run_results")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> list[tuple]:

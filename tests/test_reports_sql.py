@@ -14,6 +14,8 @@ PAIRS = {
     "monthly_revenue": (r.monthly_revenue_report, q.MONTHLY_REVENUE),
     "realized_revenue": (r.realized_revenue_by_category, q.REALIZED_REVENUE),
     "daily_realized_revenue": (r.realized_revenue_by_day, q.DAILY_REALIZED_REVENUE),
+    "bought_together": (r.bought_together_report, q.BOUGHT_TOGETHER),
+    "run_audit": (r.run_audit_report, q.RUN_AUDIT),
     "amount_center": (r.amount_center_report, q.AMOUNT_CENTER),
     "sales_by_category_size": (r.sales_by_category_size_report, q.SALES_BY_CATEGORY_SIZE),
     "sales_by_location": (r.sales_by_location_report, q.SALES_BY_LOCATION),

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from bazaar.operators.profile import crosstab_share
 from bazaar.sources import storage
-from bazaar.sources.tables import overwrite_partitioned, read_csv, read_partition, unmark_empty, write_verified
+from bazaar.sources.tables import overwrite_partitioned, read_csv, read_partition, unmark_text, write_verified
 
 
 def test_empty_and_missing_partition_values_stay_apart(spark, scratch):
     rows = [(1, ""), (2, None), (3, "Set")]
     df = spark.createDataFrame(rows, "id long, category string")
     overwrite_partitioned(df, f"{scratch}/t", ["category"])
-    found = spark.read.parquet(f"{scratch}/t").withColumn("category", unmark_empty(F.col("category")))
+    found = spark.read.parquet(f"{scratch}/t").withColumn("category", unmark_text(F.col("category")))
     assert sorted(map(tuple, found.select("id", "category").collect())) == rows
     for number, value in rows:
         assert [r.id for r in read_partition(spark, f"{scratch}/t", "category", value).collect()] == [number]
