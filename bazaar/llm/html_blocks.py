@@ -36,7 +36,7 @@ NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
-    boilerplate: bool  # the markup names it as menu, footer, advert or the like
+    boilerplate: int  # where the outermost element begins that the markup names menu, footer, advert or the like; else 0
     article: bool  # it lies in an article or main element
 
 
@@ -49,8 +49,9 @@ def _named_boilerplate(attributes: str) -> bool:
     return False
 
 
-def html_blocks(html: str) -> list[Block]:
+def html_blocks(html: str, spared: frozenset[int] = frozenset()) -> list[Block]:
     """The blocks of a page in order, white space joined and character references decoded.
+    Elements that begin at the places in ``spared`` aren't taken for boilerplate.
 
     Markup may be broken: a paragraph ends where the next block begins, an end tag
     without its start is skipped, and elements left open end with the one around them.
@@ -59,8 +60,8 @@ def html_blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = at = 0
     # open elements with what holds inside them: boilerplate, article, link
-    stack: list[tuple[str, bool, bool, bool]] = []
-    state = (False, False, False)
+    stack: list[tuple[str, int, bool, bool]] = []
+    state = (0, False, False)
 
     def end_block() -> None:
         nonlocal linked
@@ -101,14 +102,16 @@ def html_blocks(html: str) -> list[Block]:
                         break
                     if stack[i][0] not in INLINE:
                         break
-            bad, article, link = stack[-1][1:] if stack else (False, False, False)
+            within, article, link = stack[-1][1:] if stack else (0, False, False)
             if name in ("article", "main"):
                 article = True
-            bad = bad or name in BOILERPLATE or name == "header" and not article
-            if not bad and token[4] and name not in ("html", "body", "main"):
-                bad = _named_boilerplate(token[4])
-            stack.append((name, bad, article, link or name == "a"))
-        state = stack[-1][1:] if stack else (False, False, False)
+            if not within and token.end() not in spared:
+                bad = name in BOILERPLATE or name == "header" and not article
+                if not bad and token[4] and name not in ("html", "body", "main"):
+                    bad = _named_boilerplate(token[4])
+                within = token.end() if bad else 0
+            stack.append((name, within, article, link or name == "a"))
+        state = stack[-1][1:] if stack else (0, False, False)
     parts.append(html[at:])
     end_block()
     return blocks

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,16 +28,41 @@ LEAST_STOP_WORDS = 0.1
 SHORT = 80
 
 
-def _decide(block: Block) -> bool | None:
-    """Whether a block is main text, or None where it's too short to tell."""
-    if block.boilerplate or block.linked > MOST_LINKED * len(block.text):
-        return False
-    if len(block.text) < SHORT:
-        return None
-    if block.article:
-        return True
-    words = block.text.lower().split()
-    return sum(word.strip(".,;:!?()\"'") in STOP_WORDS for word in words) >= LEAST_STOP_WORDS * len(words)
+# An element named like boilerplate is taken for the page's frame if it holds more than half of its text, and what is
+# left without it has less than this part of that.
+LEAST_LEFT = 0.05
+
+
+def _stop_words(text: str) -> float:
+    """The share of a text's words that are stop words."""
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?()\"'") in STOP_WORDS for word in words) / len(words)
+
+
+def _decide(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block is main text, or None where it's too short to tell.
+
+    Stop words can't judge a page of which no block has enough: it's in another language, and its long blocks are taken. A block
+    without any on a page whose language is known is left open."""
+    verdicts: list[bool | None] = []
+    shares: dict[int, float] = {}
+    for block in blocks:
+        if block.boilerplate or block.linked > MOST_LINKED * len(block.text):
+            verdicts.append(False)
+        elif len(block.text) < SHORT:
+            verdicts.append(None)
+        else:
+            if not block.article:
+                shares[len(verdicts)] = _stop_words(block.text)
+            verdicts.append(True)
+    poor = [place for place, share in shares.items() if share < LEAST_STOP_WORDS]
+    if poor and (
+        len(poor) < len(shares)
+        or any(_stop_words(b.text) >= LEAST_STOP_WORDS for b, taken in zip(blocks, verdicts) if taken and b.article)
+    ):
+        for place in poor:
+            verdicts[place] = False if shares[place] else None
+    return verdicts
 
 
 def _nearest(verdicts: list[bool | None], otherwise: bool) -> list[bool]:
@@ -72,9 +98,28 @@ def main_blocks(html: str) -> list[str]:
     An article's edge parts neighbours: short blocks inside look at the article's own text only, and those
     outside at what is outside. Where nothing there is decided, those inside are taken, and those outside
     are if no article on the page has main text. Articles may be mere teasers, so text outside them counts as well.
+
+    Some pages lie as a whole in a form, or in an element whose name sounds like a sidebar. Where next to nothing would be left
+    without the element that holds most of the text, it's taken for the page's frame, and its blocks are judged like any others.
     """
-    blocks = html_blocks(html)
-    verdicts = [_decide(block) for block in blocks]
+    spared: frozenset[int] = frozenset()
+    while True:
+        blocks = html_blocks(html, spared)
+        kept = _choose(blocks)
+        held = Counter()
+        for block in blocks:
+            held[block.boilerplate] += len(block.text)
+        total = held.total()
+        held.pop(0, None)
+        frame, size = max(held.items(), key=lambda item: item[1], default=(0, 0))
+        if 2 * size <= total or sum(map(len, kept)) >= LEAST_LEFT * size:
+            return kept
+        spared |= {frame}
+
+
+def _choose(blocks: list[Block]) -> list[str]:
+    """The texts of main blocks, by the two passes."""
+    verdicts = _decide(blocks)
     inside = [verdict if block.article and not block.boilerplate else None for block, verdict in zip(blocks, verdicts)]
     outside = [None if block.article else verdict for block, verdict in zip(blocks, verdicts)]
     near_inside, near_outside = _nearest(inside, True), _nearest(outside, True not in inside)
