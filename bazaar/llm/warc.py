@@ -8,6 +8,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -96,17 +97,16 @@ def decoded_payload(payload: bytes, http: dict[str, str]) -> bytes:
     return payload
 
 
-def plain_text(content: bytes, content_type: str) -> str | None:
-    """The visible text of an HTML or text payload, one block a line; None for other types."""
+def page_source(content: bytes, content_type: str) -> str | None:
+    """An HTML or text payload decoded by the charset that its header or its first lines name; None for other types."""
     kind = content_type.partition(";")[0].strip().lower()
     if kind and not kind.startswith("text/") and "html" not in kind:
         return None
     named = CHARSET.search(content_type) or CHARSET.search(content[:1024].decode("latin-1"))
     try:
-        text = content.decode(named[1] if named else "utf-8", "replace")
+        return content.decode(named[1] if named else "utf-8", "replace")
     except LookupError:
-        text = content.decode("utf-8", "replace")
-    return text if kind == "text/plain" else "\n".join(block.text for block in html_blocks(text))
+        return content.decode("utf-8", "replace")
 
 
 def derive(record: bytes) -> list[tuple]:
@@ -120,16 +120,18 @@ def derive(record: bytes) -> list[tuple]:
     uri, date = source.get("warc-target-uri", ""), source.get("warc-date", "")
     payload_digest = source.get("warc-payload-digest") or digest(payload)
     content = decoded_payload(payload, http)
-    text = plain_text(content, http.get("content-type", ""))
+    page = page_source(content, http.get("content-type", ""))
 
     notes = [("source-status", status), ("source-payload-digest", payload_digest)]
     notes += [(f"source-header-{name}", value) for name, value in http.items()]
-    if text is not None:
-        page = content.decode("utf-8", "replace")
-        notes += [("title", " ".join(found.split())) for found in TITLE.findall(page)[:1]]
-        notes += [("outlink", " ".join(link.split())) for link in LINK.findall(page)]
+    if page is not None:
+        notes += [("title", " ".join(unescape(found).split())) for found in TITLE.findall(page)[:1]]
+        notes += [("outlink", " ".join(unescape(link).split())) for link in LINK.findall(page)]
     derived = [("metadata", "application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in notes))]
-    if text is not None:
+    if page is not None:
+        plain = http.get("content-type", "").partition(";")[0].strip().lower() == "text/plain"
+        # the visible text, one block a line
+        text = page if plain else "\n".join(block.text for block in html_blocks(page))
         derived.append(("conversion", "text/plain; charset=utf-8", text))
 
     out = []
