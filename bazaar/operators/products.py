@@ -65,22 +65,22 @@ def bought_together(silver: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
     """Every pair of products that share an order: in how many orders both occur, in how many each does, and the lift,
     which is above 1 where they meet more often than by chance.
 
-    A basket is the set of an order's skus; lines without order or sku don't count. The products of a very large basket are dealt
-    into blocks, and each pair of blocks is joined by itself, so its pairs are spread over many tasks.
+    A basket is the set of an order's skus; lines without order or sku don't count. The products of a very large
+    basket are dealt into blocks, and each pair of blocks is joined by itself, so its pairs are spread over many tasks.
     """
     shared_root(silver.sparkSession)
     items = silver.select("order_id", "sku").dropna().distinct().checkpoint()
     baskets = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     size = baskets.select("order_id", F.ceil(F.col("size") / block).alias("blocks"))
     dealt = items.join(size, "order_id").withColumn("own", F.pmod(F.xxhash64("sku"), "blocks"))
-    left = dealt.select("order_id", F.col("sku").alias("x"), F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
-    right = dealt.select("order_id", F.col("sku").alias("y"), F.col("own").alias("j"), F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("i"))
+    left = dealt.selectExpr("order_id", "sku AS x", "own AS i", "explode(sequence(own, blocks - 1)) AS j")
+    right = dealt.selectExpr("order_id", "sku AS y", "own AS j", "explode(sequence(0L, own)) AS i")
     met = left.join(right, ["order_id", "i", "j"]).where("i < j OR x < y")
     pairs = met.groupBy(F.least("x", "y").alias("sku_a"), F.greatest("x", "y").alias("sku_b")).agg(F.count(F.lit(1)).alias("orders"))
 
     total = items.agg(F.count_distinct("order_id")).first()[0]
     sold = broadcast_if_small(items.groupBy("sku").agg(F.count(F.lit(1)).alias("orders")).checkpoint())
     for side in ("a", "b"):
-        pairs = pairs.join(sold.select(F.col("sku").alias(f"sku_{side}"), F.col("orders").alias(f"orders_{side}")), f"sku_{side}")
+        pairs = pairs.join(sold.selectExpr(f"sku AS sku_{side}", f"orders AS orders_{side}"), f"sku_{side}")
     lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("sku_a", "sku_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

@@ -19,7 +19,7 @@ from bazaar.operators import clean, marts
 from bazaar.operators.joins import BROADCAST_ROW_LIMIT
 from bazaar.plans.jobs import silver_schema
 from bazaar.schema import LINE_KEY
-from bazaar.sources.storage import file_names, fresh_path, read_text, write_text
+from bazaar.sources.storage import fresh_path, numbered_files, read_text, write_text
 
 # Up to so many rows are written by one task, which spares a shuffle.
 ROWS_PER_TASK = 1_000_000
@@ -66,8 +66,7 @@ class SilverUpkeep:
 
     def states(self) -> list[State]:
         """One state per finished run, in order."""
-        steps = sorted(int(name.split(".")[0]) for name in file_names(self.spark, f"{self.root}/state") if name.endswith(".json") and name[0] != ".")
-        return [self._state(step) for step in steps]
+        return [self._state(step) for step in numbered_files(self.spark, f"{self.root}/state")]
 
     def _state(self, step: int) -> State:
         kept = json.loads(read_text(self.spark, f"{self.root}/state/{step}.json"))
@@ -164,9 +163,9 @@ def store_versions(bronze_by_run: DataFrame, path: str, spec: clean.CleaningSpec
 def refresh_by_runs(bronze_by_run: DataFrame, root: str, runs: list[int]) -> DataFrame:
     """Refresh silver and daily revenue under ``root`` for each run in turn, and report what each changed.
 
-    ``bronze_by_run`` has bronze rows with ``landed_at`` and the ``run_id`` that took them. A run's rows must have landed after those of
-    the runs before it, as rows taken by ingest runs do, so that its version of an order line is the newest. Runs that are finished already are reported as they
-    were, and their rows aren't read.
+    ``bronze_by_run`` has bronze rows with ``landed_at`` and the ``run_id`` that took them. A run's rows must have
+    landed after those of the runs before it, as rows taken by ingest runs do, so that its version of an order
+    line is the newest. Runs that are finished already are reported as they were, and their rows aren't read.
     """
     spark = bronze_by_run.sparkSession
     upkeep = SilverUpkeep(spark, root)

@@ -8,6 +8,7 @@ test) gets a private folder, which is then registered as its checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,14 +45,21 @@ def _file_system(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small file, replacing what an earlier attempt wrote there. It takes milliseconds, where a Spark job takes
-    a good part of a second."""
-    files, target = _file_system(spark, path)
-    out = files.create(target, True)
+    """Write one small file, replacing what an earlier attempt wrote there. It takes milliseconds, where a
+    Spark job takes a good part of a second. The file appears whole or not at all."""
+    context, jvm = spark.sparkContext, spark.sparkContext._jvm
+    unfinished = f"{path}.{uuid.uuid4().hex[:8]}.unfinished"
+    files, source = _file_system(spark, unfinished)
+    out = files.create(source, True)
     try:
         out.write(bytearray(text.encode()))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = context._gateway.new_array(rename, 1)
+    options[0] = rename.valueOf("OVERWRITE")
+    folder = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), context._jsc.hadoopConfiguration())
+    folder.rename(source, jvm.org.apache.hadoop.fs.Path(path), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -72,6 +80,11 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(target)] if files.exists(target) else []
 
 
+def numbered_files(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the files ``<number>.json`` in a folder, in order."""
+    return sorted(int(name[:-5]) for name in file_names(spark, path) if re.fullmatch(r"\d+\.json", name))
+
+
 def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, str, float]]:
     """(path, name, modification time in seconds) of the files without content under a folder or glob. Spark's
     readers and streams leave them out."""
@@ -79,5 +92,6 @@ def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, str, float
     found = []
     for status in files.globStatus(target) or []:
         inside = files.listStatus(status.getPath()) if status.isDirectory() else [status]
-        found += [(s.getPath().toString(), s.getPath().getName(), s.getModificationTime() / 1000) for s in inside if s.isFile() and s.getLen() == 0]
+        empty = [one for one in inside if one.isFile() and one.getLen() == 0]
+        found += [(e.getPath().toString(), e.getPath().getName(), e.getModificationTime() / 1000) for e in empty]
     return found

@@ -8,8 +8,8 @@ lands correctly.
 Guarantees:
 
 * **A file name lands once.** A name delivered again (in a later batch, or
-  twice within one batch) is skipped; the earliest good delivery wins, so a refused file can be mended and sent again. A log next to the
-  stream's checkpoint has one entry per file that was taken or refused.
+  twice within one batch) is skipped; the earliest good delivery wins, so a refused file can be mended and
+  sent again. A log next to the stream's checkpoint has one entry per file that was taken or refused.
 * **Bad files don't get in.** A file is refused if it's empty, if its header isn't the report's column names once
   each, or if a record has more or fewer cells. It stops the stream, or is set aside whole where a folder for
   refused files is given, and the stream goes on.
@@ -106,8 +106,8 @@ def _exact(paths: list[str]) -> list[str]:
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every record of some CSV files as text cells, in each file's order by ``_row``. ``_misfit`` holds
     the record itself where it hasn't as many cells as the report."""
-    lines = spark.read.schema(LINES_SCHEMA).options(**CSV_READ_OPTIONS).option("columnNameOfCorruptRecord", "_misfit").csv(_exact(paths))
-    return lines.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _row")
+    reader = spark.read.schema(LINES_SCHEMA).options(**CSV_READ_OPTIONS).option("columnNameOfCorruptRecord", "_misfit")
+    return reader.csv(_exact(paths)).selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _row")
 
 
 def _header_names(first: Row | None) -> list[str]:
@@ -179,7 +179,8 @@ class BronzeWriter:
         self.rows += sum(entry.rows for entry in entries)
 
     def _take(self, batch_id: int, files: list[Row], entries: list[FileEntry], lines: DataFrame | None) -> list[FileEntry]:
-        """Write the lines of good files and set bad ones aside. Returns the entries to log, which leave out repeated deliveries."""
+        """Write the lines of good files and set bad ones aside. Returns the entries to log, which leave out
+        repeated deliveries."""
         found = {}
         if lines is not None:
             first = f"min_by(struct({', '.join(LINES_SCHEMA.names)}), _row) AS first"
@@ -221,8 +222,8 @@ class BronzeWriter:
     def _refuse(self, batch_id: int, refused: list[tuple[Row, FileEntry]]) -> None:
         """Set files aside whole, with the reason, or stop the stream."""
         if self.refused_path is None:
-            reasons = [f"{entry.file_path}: {entry.problem}, lacks {entry.missing_names}, has {entry.extra_names}" for _, entry in refused]
-            raise HeaderError(f"files that aren't the report: {reasons[:20]}")
+            first = [(e.file_path, e.problem, e.missing_names, e.extra_names) for _, e in refused[:20]]
+            raise HeaderError(f"files that aren't the report (problem, missing names, extra names): {first}")
         reasons = [(file.file, file.name, entry.problem, file.file_time) for file, entry in refused]
         reasons = self.spark.createDataFrame(reasons, "file string, source_file string, problem string, file_time double")
         if filled := _exact([file.path for file, _ in refused if file.length]):
@@ -230,7 +231,7 @@ class BronzeWriter:
         else:
             whole = self.spark.createDataFrame([], "file string, content binary")
         kept = reasons.join(whole, "file", "left")
-        kept = kept.select("source_file", "problem", F.timestamp_micros((F.col("file_time") * 1e6).cast("long")).alias("file_time"), "content")
+        kept = kept.selectExpr("source_file", "problem", "timestamp_seconds(file_time) AS file_time", "content")
         kept.write.mode("overwrite").parquet(f"{self.refused_path.rstrip('/')}/ingest_batch={batch_id}")
 
 
