@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import re
+from collections.abc import Callable
 
-from bazaar.operators.joins import broadcast_if_small
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # kind, pattern, the group whose length counts, and the least length
 KNOWN_FORMS = [
@@ -33,8 +34,10 @@ ENCODINGS = [
     ("base64", LETTERS + LETTERS.lower() + DIGITS + "+/", r"^[A-Za-z0-9+/]+=*$", r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
     ("URL-safe base64", LETTERS + LETTERS.lower() + DIGITS + "-_", r"^[A-Za-z0-9_-]+=*$", r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
 ]
-BINS_PER_DECADE = 4
-MOST_BINS = 1200
+# runs of one kind of character: capitals, small letters, digits, other signs
+KINDS = r"[A-Z]+|[a-z]+|[0-9]+|[^A-Za-z0-9]+"
+# words, abbreviations, short numbers and the signs between them, as in AccountServiceV2 or My-Report-2020
+MADE_OF_WORDS = r"^(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|[A-Z](?=[0-9])|[0-9]{1,4}(?![0-9])|[+/_-])+$"
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -61,70 +64,73 @@ def find_spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Co
     return F.filter(F.coalesce(found, F.array().cast("array<struct<start:int,end:int,part:int>>")), lambda s: s["part"] >= least)
 
 
+def _bind(value: Column, make: Callable[[Column], Column]) -> Column:
+    """``make(value)``, with ``value`` computed once however often it's used."""
+    return F.get(F.transform(F.array(value), make), F.lit(0))
+
+
 def normal_tail(z: Column) -> Column:
     """Two-sided tail of the normal distribution, by a closed approximation within a few percent."""
     return F.least(F.lit(1.0), F.exp(-0.717 * F.abs(z) - 0.416 * z * z))
 
 
-def randomness(tokens: DataFrame) -> DataFrame:
-    """``tokens`` with a text column ``token``, and its encoding, length band and p-value.
-
-    The p-value is small where one of three tests speaks against a uniformly random string:
-    chi-squared on uneven use of the alphabet, the number of runs above and below its middle,
-    and the correlation of neighbouring characters. The three share one error rate.
-    A string of one kind of character only, such as a word or a number, has no encoding.
-    """
-    encoding = F.coalesce(
-        *(F.when(F.col("token").rlike(whole) & F.col("token").rlike(some), F.lit(i)) for i, (_, _, whole, some) in enumerate(ENCODINGS))
-    )
-    rows = tokens.withColumn("encoding", encoding).where("encoding is not null")
-    rows = rows.withColumn("alphabet", F.get(F.array(*(F.lit(a) for _, a, _, _ in ENCODINGS)), F.col("encoding")))
-    rows = rows.withColumn("body", F.rtrim("token", F.lit("="))).withColumn("n", F.length("body").cast("double"))
-    m = F.length("alphabet").cast("double")
-    counts = F.transform(F.split("alphabet", ""), lambda c: F.when(c != "", F.col("n") - F.length(F.replace(F.col("body"), c, F.lit("")))).otherwise(0.0))
-    squares = F.aggregate(counts, F.lit(0.0), lambda a, c: a + c * c)
-    chi = (m / F.col("n") * squares - F.col("n") - (m - 1)) / F.sqrt(2 * (m - 1) * (F.col("n") - 1) / F.col("n"))
-
-    places = F.transform(F.filter(F.split("body", ""), lambda c: c != ""), lambda c: F.instr(F.col("alphabet"), c).cast("double"))
-    rows = rows.withColumn("places", places).withColumn("middle", (m + 1) / 2)
-    rows = rows.withColumn("signs", F.transform("places", lambda p: F.when(p > F.col("middle"), 1.0).otherwise(0.0)))
-    pairs = F.zip_with(F.slice("signs", 2, F.size("signs") - 1), F.slice("signs", 1, F.size("signs") - 1), lambda a, b: F.abs(a - b))
-    rows = rows.withColumn("turns", F.aggregate(pairs, F.lit(0.0), lambda a, b: a + b))
-    runs = (F.col("turns") - (F.col("n") - 1) / 2) / (F.sqrt(F.col("n") - 1) / 2)
-
-    spread = (m * m - 1) / 12
-    products = F.zip_with(
-        F.slice("places", 2, F.size("places") - 1),
-        F.slice("places", 1, F.size("places") - 1),
-        lambda a, b: (a - F.col("middle")) * (b - F.col("middle")),
-    )
-    serial = F.aggregate(products, F.lit(0.0), lambda a, b: a + b) / (spread * F.sqrt(F.col("n") - 1))
-
-    worst = F.least(*(normal_tail(z) for z in (F.greatest(chi, F.lit(0.0)), runs, serial)))
-    return rows.select(
-        *tokens.columns,
-        "encoding",
-        F.floor(F.log2("n")).cast("int").alias("band"),
-        F.least(F.lit(1.0), 3 * worst).alias("p_value"),
+def _uneven_use(body: Column, n: Column, alphabet: str) -> Column:
+    """Chi-squared test against even use of the alphabet, as a normal deviate."""
+    m = len(alphabet)
+    squares = F.aggregate(
+        F.array(*(F.lit(c) for c in alphabet)), F.lit(0.0), lambda a, c: a + F.pow(n - F.length(F.replace(body, c, F.lit(""))), F.lit(2.0))
     )
+    return F.greatest((m / n * squares - n - (m - 1)) / F.sqrt(2 * (m - 1) * (n - 1) / n), F.lit(0.0))
+
+
+def _few_runs(body: Column, n: Column, alphabet: str) -> Column:
+    """Runs test: how far the number of runs of one kind of character is below that of a random string. More runs
+    than that don't speak for a name or a word."""
+    shares = [sum(map(len, re.findall(kind, alphabet))) / len(alphabet) for kind in KINDS.split("|")]
+    two, three = (sum(share**k for share in shares) for k in (2, 3))
+    changes = F.regexp_count(body, F.lit(KINDS)) - 1
+    spread = F.sqrt((n - 1) * two * (1 - two) + 2 * (n - 2) * (three - two * two))
+    return F.least((changes - (n - 1) * (1 - two)) / spread, F.lit(0.0))
+
+
+def _serial_correlation(body: Column, n: Column, alphabet: str) -> Column:
+    """How far neighbouring characters' places in the alphabet go together."""
+    m = len(alphabet)
+    places = F.transform(F.filter(F.split(body, ""), lambda c: c != ""), lambda c: F.instr(F.lit(alphabet), c) - (m + 1) / 2)
+
+    def products(places: Column) -> Column:
+        return F.zip_with(F.slice(places, 2, F.size(places) - 1), F.slice(places, 1, F.size(places) - 1), lambda a, b: a * b)
 
+    return F.aggregate(_bind(places, products), F.lit(0.0), lambda a, b: a + b) / ((m * m - 1) / 12 * F.sqrt(n - 1))
 
-def random_enough(scored: DataFrame, false_rate: float = 0.05) -> DataFrame:
-    """The rows of ``scored`` for which randomness isn't ruled out.
 
-    Strings of one encoding and length band form a family. Within it, the
-    Benjamini-Hochberg step-up rule limits the share of truly random strings among those
-    ruled out. It works on counts per p-value bin, so the table of cut-offs has a fixed size.
+def looks_random(token: Column) -> Column:
+    """Whether a string may have been drawn at random from the alphabet of its encoding.
+
+    Three tests speak against it: uneven use of the alphabet, too few runs of one kind of
+    character, and neighbours that go together. The Benjamini-Hochberg rule joins them, so that together they
+    wrongly rule out at most about 1 / length of truly random strings. Longer strings differ more clearly, so
+    they can do with a smaller share. The verdict depends on the string alone.
+
+    Strings made of words aren't random, nor are those of one kind of character only, such as a number.
     """
-    bin_of = F.least(F.floor(-BINS_PER_DECADE * F.log10(F.greatest("p_value", F.lit(1e-300)))), F.lit(MOST_BINS)).cast("int")
-    binned = scored.withColumn("bin", bin_of)
-    family = Window.partitionBy("encoding", "band")
-    counts = binned.groupBy("encoding", "band", "bin").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("total", F.sum("n").over(family)).withColumn("rank", F.sum("n").over(family.orderBy(F.desc("bin"))))
-    largest_p = F.pow(F.lit(10.0), -F.col("bin") / BINS_PER_DECADE)
-    ruled_out = counts.where(largest_p * F.col("total") <= false_rate * F.col("rank"))
-    cut = ruled_out.groupBy("encoding", "band").agg(F.min("bin").alias("cut"))
-    return binned.join(broadcast_if_small(cut), ["encoding", "band"], "left").where("cut is null or bin < cut").drop("bin", "cut")
+
+    def tested(alphabet: str) -> Callable[[Column], Column]:
+        def passes(body: Column) -> Column:
+            n = F.length(body).cast("double")
+            deviates = F.array(*(test(body, n, alphabet) for test in (_uneven_use, _few_runs, _serial_correlation)))
+            ranked = F.transform(F.sort_array(F.transform(deviates, normal_tail)), lambda p, i: p * 3 / (i + 1))
+            return F.array_min(ranked) > 1 / n
+
+        return passes
+
+    verdict = F.lit(False)
+    for _, alphabet, whole, some in reversed(ENCODINGS):
+        random = _bind(F.rtrim(token, F.lit("=")), tested(alphabet))
+        if len(alphabet) == 64:
+            random = ~token.rlike(MADE_OF_WORDS) & random
+        verdict = F.when(token.rlike(whole) & token.rlike(some), random).otherwise(verdict)
+    return verdict
 
 
 def _labelled(spans: Column, rank: int, kind: str) -> Column:
@@ -148,6 +154,22 @@ def _candidates(text: Column) -> Column:
     return F.filter(F.flatten(F.transform(find_spans(text, CANDIDATE), cut)), lambda c: c["end"] - c["start"] >= LEAST_CANDIDATE)
 
 
+def secret_places(text: Column) -> Column:
+    """All secrets of a text that isn't null, as ``scan_secrets`` lists them."""
+    forms = [
+        _labelled(find_spans(text, pattern, group, least), rank, kind)
+        for rank, (kind, pattern, group, least) in enumerate(KNOWN_FORMS)
+    ]
+
+    def with_random(known: Column) -> Column:
+        def added(c: Column) -> Column:
+            return ~F.exists(known, lambda k: (k["start"] < c["end"]) & (k["end"] > c["start"])) & looks_random(c["token"])
+
+        return F.sort_array(F.concat(known, _labelled(F.filter(_candidates(text), added), len(KNOWN_FORMS), "random")))
+
+    return _bind(F.concat(*forms), with_random).cast(SPAN)
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row: its id and ``spans``, an array of (start, rank, end, kind), ordered by start and then by the kind's rank.
 
@@ -155,36 +177,17 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     hexadecimal strings. Other strings of 20 or more characters are added with the kind
     "random" when the randomness tests let them pass and no known form overlaps them.
 
-    Places count characters, the end exclusive. Null text is empty and has no spans. Rows that
-    repeat an id are joined by it, so each gets the random strings of all of them.
-    An empty table gives an empty result.
+    Places count characters, the end exclusive. Null text is empty and has no spans. Each row is judged by its
+    own text, whatever its id and the other rows are. An empty table gives an empty result.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    known = F.concat(
-        *(
-            _labelled(find_spans(F.col("text"), pattern, group, least), rank, kind)
-            for rank, (kind, pattern, group, least) in enumerate(KNOWN_FORMS)
-        )
-    )
-    found = rows.select("id", known.alias("known"), _candidates(F.col("text")).alias("candidates")).checkpoint()
-
-    tokens = found.select("id", "known", F.explode("candidates").alias("c"))
-    free = ~F.exists("known", lambda k: (k["start"] < F.col("c.end")) & (k["end"] > F.col("c.start")))
-    passed = random_enough(randomness(tokens.where(free).select("id", "c.start", "c.end", "c.token")))
-    span = F.struct("start", F.lit(len(KNOWN_FORMS)).alias("rank"), "end", F.lit("random").alias("kind"))
-    added = passed.groupBy(F.col("id").alias("added_id")).agg(F.collect_set(span).alias("added"))
-    both = F.sort_array(F.concat("known", F.coalesce("added", F.array().cast(SPAN))))
-    joined = found.join(added, found["id"].eqNullSafe(added["added_id"]), "left")
-    return joined.select(F.col("id").alias(id_col), both.cast(SPAN).alias("spans"))
+    return docs.select(id_col, secret_places(F.coalesce(F.col(text_col), F.lit(""))).alias("spans"))
 
 
-def without_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]") -> DataFrame:
+def without_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found span replaced by ``mask``; overlapping spans are masked once.
-    A column n_chars, if there is one, is brought up to date."""
-    spans = scan_secrets(docs, id_col, text_col).where(F.size("spans") > 0)
-    spans = spans.groupBy(spans[id_col].alias("_masked_id")).agg(F.first("spans").alias("_spans"))
-    text = F.col(text_col)
+    A column n_chars, if there is one, is brought up to date where something was masked. Null text stays null."""
+    rows = docs.select(F.struct("*").alias("row"), secret_places(F.coalesce(F.col(text_col), F.lit(""))).alias("spans"))
+    text = F.col("row")[text_col]
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(state: Column, span: Column) -> Column:
@@ -195,8 +198,8 @@ def without_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def rest(state: Column) -> Column:
         return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
 
-    masked = F.when(F.col("_spans").isNull(), text).otherwise(F.aggregate("_spans", start, cut, rest))
-    joined = docs.join(spans, docs[id_col].eqNullSafe(spans["_masked_id"]), "left").withColumn(text_col, masked)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length(text)))
-    return joined.select(docs.columns)
+    found = F.size("spans") > 0
+    rows = rows.select("row", found.alias("found"), F.when(found, F.aggregate("spans", start, cut, rest)).otherwise(text).alias("masked"))
+    new = {"n_chars": F.when(F.col("found"), F.length("masked")).otherwise(F.col("row")["n_chars"])} if "n_chars" in docs.columns else {}
+    new[text_col] = F.col("masked")
+    return rows.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
