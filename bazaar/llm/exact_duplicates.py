@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.rows import keep_ids
+from bazaar.llm.rows import keep_rows
 from bazaar.operators.joins import broadcast_if_small
 
 PREFIX_CHARS = 64
@@ -70,6 +70,8 @@ def exact_duplicates(
     across = runs.where("sliced and is_head").groupBy("text_sha256").agg(
         best.alias("keep_id"), F.sum("group_size").alias("group_size")
     )
+    # checkpointed, so that a join too large for a broadcast can split the rows of a very common text
+    across = broadcast_if_small(across.checkpoint())
     sliced = runs.where("sliced").select("id", "text_sha256").join(across, "text_sha256")
     columns = ["id", "keep_id", "group_size", "text_sha256"]
     return (
@@ -87,5 +89,5 @@ def exact_duplicates(
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that stay, with all their columns."""
-    return keep_ids(docs, exact_duplicates(docs, id_col, text_col).where("kept"), id_col)
+    """One row of each text, with all its columns: the one with the smallest id, or any one where ids repeat or are null."""
+    return keep_rows(docs, id_col, lambda rows, key: exact_duplicates(rows, key, text_col))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.llm.components import connected_components
-from bazaar.llm.rows import keep_ids
+from bazaar.llm.rows import keep_rows
 from bazaar.llm.words import chunks, find_words, mix, span_hashes
 from bazaar.operators.joins import broadcast_if_small
 
@@ -229,5 +229,5 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each class, with all its columns."""
-    return keep_ids(docs, near_duplicates(docs, id_col, text_col).where("kept"), id_col)
+    """One row of each class, with all its columns: the one with the smallest id, or any one where ids repeat or are null."""
+    return keep_rows(docs, id_col, lambda rows, key: near_duplicates(rows, key, text_col))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.rows import keep_ids
+from bazaar.llm.rows import keep_rows
 from bazaar.operators.joins import broadcast_if_small
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -127,5 +127,5 @@ def judge_quality(
 def without_poor_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
-    """The rows that pass, with all their columns."""
-    return keep_ids(docs, judge_quality(docs, id_col, text_col, host_col).where("kept"), id_col)
+    """The rows that pass, with all their columns. Rows that share an id are judged each by its own text."""
+    return keep_rows(docs, id_col, lambda rows, key: judge_quality(rows, key, text_col, host_col))

@@ -16,8 +16,8 @@ from bazaar.operators.joins import broadcast_if_small
 from bazaar.sources.storage import fresh_path
 
 PREFIX_WORDS = 10
-#: Tables with a list for each document are sent to all tasks up to this many rows.
-MOST_SENT_ROWS = 500_000
+#: Tables with lists are sent to all tasks up to this many rows and list items in all, about 64 MB.
+MOST_SENT_ITEMS = 8_000_000
 
 
 def _least_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
@@ -43,6 +43,12 @@ def _suffixes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return text, place, start, _least_in_reach(prefixes, window - PREFIX_WORDS + 1)[start]
 
 
+def _with_lists(rows: DataFrame, table: DataFrame, keys: list[str], lists: list[str]) -> DataFrame:
+    """``rows`` with the lists that ``table`` holds for some of them. The table is broadcast if its lists are short in all."""
+    items = table.agg(F.sum(sum((F.size(name) for name in lists), F.lit(4)))).first()[0] or 0
+    return rows.join(F.broadcast(table) if items <= MOST_SENT_ITEMS else table, keys, "left")
+
+
 def _map_texts(rows: DataFrame, schema: T.StructType, make: Callable[..., list[pa.Array]]) -> DataFrame:
     """``make`` over the columns of ``rows``, of which the second is a text, some texts at a time."""
 
@@ -72,23 +78,23 @@ def shared_prefixes(rows: DataFrame, window: int) -> DataFrame:
         changed[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
         return [ids.take(pa.array(text[changed])), pa.array(least[changed].view(np.int64))]
 
-    found = _map_texts(rows, _fields(id=T.LongType(), prefix=T.LongType()), prefixes)
+    found = _map_texts(rows.select("id", "text"), _fields(id=T.LongType(), prefix=T.LongType()), prefixes)
     found = found.checkpoint()
     shared = found.groupBy("prefix").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("prefix")
-    return found.join(shared, "prefix").groupBy("id").agg(F.collect_set("prefix").alias("prefixes"))
+    return found.join(broadcast_if_small(shared.checkpoint()), "prefix").groupBy("id").agg(F.collect_set("prefix").alias("prefixes"))
 
 
 def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
-    """``id, begins, ends``: runs of windows that also start in a document with a smaller id.
+    """``id, version, begins, ends``: runs of windows that also start in a document with a smaller id.
 
-    This goes down a suffix tree of words. Its nodes are groups of suffixes with a common
-    prefix, named by the prefix's hash. Groups of one document end at the short prefix; the rest
-    are followed to ``window`` words, where each group's smallest id decides. No group is gathered:
-    every level is an aggregation that starts before the shuffle.
+    Suffixes of the texts are grouped by a common prefix, named by its hash, in two steps. Groups of one
+    document end at the short prefix; the rest are followed to ``window`` words, where each
+    group's smallest id decides. No group is gathered: both steps are aggregations that start
+    before the shuffle. ``version`` tells apart the texts of rows that share an id.
     """
-    shared = broadcast_if_small(shared_prefixes(rows, window).checkpoint(), MOST_SENT_ROWS)
+    shared = shared_prefixes(rows, window).checkpoint()
 
-    def deeper(ids: pa.Array, texts: pa.Array, prefixes: pa.Array) -> list[pa.Array]:
+    def deeper(ids: pa.Array, texts: pa.Array, versions: pa.Array, prefixes: pa.Array) -> list[pa.Array]:
         words = find_words(texts)
         text, place, start, least = _suffixes(words, window)
         on = np.isin(least, prefixes.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
@@ -99,27 +105,30 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
         check = span_hashes(hashes, start, start + window, base=0xD6E8FEB86659FD93) >> np.uint64(32)
         return [
             ids.take(pa.array(text)),
+            versions.take(pa.array(text)),
             pa.array(place.astype(np.int32)),
             pa.array(node.view(np.int64)),
             pa.array(check.astype(np.uint32).view(np.int32)),
         ]
 
-    schema = _fields(id=T.LongType(), place=T.IntegerType(), node=T.LongType(), check=T.IntegerType())
+    schema = _fields(id=T.LongType(), version=T.IntegerType(), place=T.IntegerType(), node=T.LongType(), check=T.IntegerType())
     path = fresh_path(rows.sparkSession, "suffixes")
-    _map_texts(rows.join(shared, "id").select("id", "text", "prefixes"), schema, deeper).write.parquet(path)
+    candidates = _with_lists(rows, shared, ["id"], ["prefixes"]).where("prefixes is not null")
+    _map_texts(candidates.select("id", "text", "version", "prefixes"), schema, deeper).write.parquet(path)
     suffixes = rows.sparkSession.read.parquet(path)
 
     nodes = suffixes.groupBy("node", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    nodes = nodes.where("first_id < last_id").drop("last_id")
+    # checkpointed, so that a join too large for a broadcast can split the rows of a very common passage
+    nodes = broadcast_if_small(nodes.where("first_id < last_id").drop("last_id").checkpoint())
     later = suffixes.join(nodes, ["node", "check"]).where("id > first_id")
-    later = later.groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    later = later.groupBy("id", "version").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
     def edge(step: int) -> Column:
         """The places without a neighbour on one side."""
         places = F.col("places")
         return F.filter(places, lambda p, i: ~F.coalesce(F.get(places, i + step) == p + step, F.lit(False)))
 
-    return later.select("id", edge(-1).alias("begins"), edge(1).alias("ends"))
+    return later.select("id", "version", edge(-1).alias("begins"), edge(1).alias("ends"))
 
 
 def without_repeated_passages(
@@ -130,11 +139,12 @@ def without_repeated_passages(
     A word goes when some ``window`` consecutive words around it also occur in a document with
     a smaller id. Whether they do is judged on the texts as given. Words keep their case and signs.
 
-    Null text has no words. Ids must be integers and not null; rows that repeat an id count as one
-    document, so they don't shorten each other. An empty table gives an empty result.
+    Null text has no words. Ids must be integers and not null. Rows that repeat an id don't shorten each
+    other, and each loses only words of its own text. An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    repeated = broadcast_if_small(repeated_windows(rows, window).checkpoint(), MOST_SENT_ROWS)
+    text = F.col(text_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.hash(text).alias("version"))
+    repeated = repeated_windows(rows, window).checkpoint()
 
     def cut(ids: pa.Array, texts: pa.Array, begins: pa.Array, ends: pa.Array) -> list[pa.Array]:
         words = find_words(texts)
@@ -153,5 +163,5 @@ def without_repeated_passages(
         return [ids, pa.array(words.counts), pa.array(words.counts - left), pa.array(texts, pa.binary()).cast(pa.string())]
 
     schema = _fields(id=T.LongType(), n_words=T.LongType(), n_removed=T.LongType(), kept_text=T.StringType())
-    joined = rows.join(repeated, "id", "left").select("id", "text", "begins", "ends")
+    joined = _with_lists(rows, repeated, ["id", "version"], ["begins", "ends"]).select("id", "text", "begins", "ends")
     return _map_texts(joined, schema, cut).withColumnRenamed("id", id_col)

@@ -4,10 +4,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from bazaar.llm import repeated_passages
+from bazaar.llm.components import connected_components
 from bazaar.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from bazaar.llm.near_duplicates import near_duplicates, signatures, similar_groups, without_near_duplicates
+from bazaar.llm.quality_rules import without_poor_documents
 from bazaar.llm.repeated_passages import without_repeated_passages
+from bazaar.operators import joins
 
 SCHEMA = "doc_id long, text string, prefix string, id int"
 
@@ -121,6 +126,74 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert Counter(bool(removed) for _, removed, _ in found.values())[True] >= 13
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    one, two, near = " ".join(prose(1, 300)), " ".join(prose(2, 300)), " ".join(edited(prose(1, 300), 40))
+    # made-up rows: equal rows, one id with different texts, null ids
+    rows = [(5, one, "a"), (5, one, "b"), (5, two, "c"), (3, near, "d"), (None, two, "e"), (None, "short", "f"), (5, "x " * 90, "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    texts = {source: text for _, text, source in rows}
+
+    def stay(kept):
+        found = [r.source for r in kept.collect()]
+        assert kept.columns == docs.columns and len(set(found)) == len(found)
+        return sorted(texts[source] for source in found)
+
+    assert stay(without_exact_duplicates(docs)) == sorted({*texts.values()})
+    stayed = stay(without_near_duplicates(docs))
+    assert len(stayed) == 4 and {two, "short", "x " * 90} < {*stayed}
+    assert stay(without_poor_documents(docs)) == sorted([one, one, two, two, near])
+
+
+def test_passages_are_cut_from_the_text_that_repeats_them(spark):
+    passage, own = prose(3, 80), prose(8, 200)
+    rows = [(1, " ".join(passage)), (2, " ".join(prose(4, 60) + passage)), (2, " ".join(own)), (2, " ".join(passage + own))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in without_repeated_passages(docs).collect())
+    rest = " ".join(own)
+    assert found == sorted([(1, 80, 0, rows[0][1]), (2, 140, 80, " ".join(prose(4, 60))), (2, 200, 0, rest), (2, 280, 80, rest)])
+
+
+def test_results_are_the_same_without_broadcasts(monkeypatch, spark, docs):
+    def results():
+        near = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+        exact = {r.doc_id: (r.keep_id, r.group_size) for r in exact_duplicates(docs).collect()}
+        return near, exact, {r.doc_id: r.kept_text for r in without_repeated_passages(docs).collect()}
+
+    before = results()
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", -1)
+    monkeypatch.setattr(repeated_passages, "MOST_SENT_ITEMS", -1)
+    assert results() == before
+
+
+def test_links_of_a_node_with_very_many_are_split(monkeypatch, spark):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", -1)
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def noted(self, *args):
+        self.collect()
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        links = spark.range(1, 60_000, numPartitions=6).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+        found = connected_components(links)
+        assert found.where("component = 0").count() == 60_000 == found.count()
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+    assert any("skew=true" in plan for plan in plans)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(empty).count() == 0
