@@ -157,10 +157,12 @@ class BronzeWriter:
     index_type: str = "bigint"
     batches: list[int] = field(default_factory=list)
     rows: int = 0
+    empty_listed: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumn("name", file_name_of("file")).collect()
-        if self.refused_path:
+        if self.refused_path and not self.empty_listed:
+            # the stream ends with the files that had landed at its start, so one look at the folder is enough
             landed += [File(path, path, at, 0, name) for path, name, at in empty_files(self.spark, self.landing_path)]
         taken, refused = self.log.known([file.name for file in landed], batch_id)
         new = [file for file in landed if file.name not in taken and file.file not in refused]
@@ -175,6 +177,7 @@ class BronzeWriter:
             if lines is not None:
                 lines.unpersist()
         self.log.add(batch_id, entries)
+        self.empty_listed = True
         self.batches.append(batch_id)
         self.rows += sum(entry.rows for entry in entries)
 

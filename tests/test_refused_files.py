@@ -5,6 +5,7 @@ import os
 from bazaar.plans import jobs
 from bazaar.schema import RAW_HEADERS, REPORT_COLUMNS
 from bazaar.streaming import file_log as log_module
+from bazaar.streaming import ingest as ingest_module
 from bazaar.streaming.ingest import file_log, read_bronze
 
 HEADER = ",".join(RAW_HEADERS)
@@ -66,3 +67,18 @@ def test_good_files_land_and_bad_ones_are_kept_whole(spark, scratch, monkeypatch
     # a mended file is taken under its old name, a taken name isn't
     land(f"{scratch}/landing/2", {"broken.csv": f"{HEADER}\n{ROW}\n", "good.csv": f"{HEADER}\n{ROW}\n"}, 1_700_000_500)
     assert ingest(spark, layout).rows == 1
+
+
+def test_the_landing_zone_is_searched_for_empty_files_once_a_run(spark, scratch, monkeypatch):
+    searches = []
+
+    def counted(*args, find=ingest_module.empty_files):
+        searches.append(args)
+        return find(*args)
+
+    monkeypatch.setattr(ingest_module, "empty_files", counted)
+    layout = jobs.Layout(scratch)
+    land(f"{scratch}/landing/1", FILES)
+    report = jobs.bronze_ingest(spark, f"{scratch}/landing/1", layout, refused_path=layout.refused, index_type="string", max_files_per_trigger=3)
+    assert len(report.batches) == 3 and len(searches) == 1
+    assert file_log(spark, layout.bronze_checkpoint).report().count() == len(FILES)
