@@ -44,6 +44,22 @@ def test_runs_leave_silver_and_revenue_as_one_build_would(spark, tiny_dir, scrat
     latest = clean.keep_latest(by_run)
     assert compare(rows_of(upkeep.read_silver().collect()), rows_of(latest.collect())) is None
     assert compare(rows_of(upkeep.read_daily_revenue().collect()), rows_of(marts.daily_revenue(latest).collect())) is None
+    # and so they stood after a run in between
+    latest = clean.keep_latest(by_run.where(F.col("run_id").isin(ids[:6])))
+    assert compare(rows_of(upkeep.read_silver(ids[5]).collect()), rows_of(latest.collect())) is None
+    assert compare(rows_of(upkeep.read_daily_revenue(ids[5]).collect()), rows_of(marts.daily_revenue(latest).collect())) is None
+
+
+def test_runs_that_are_due_together_are_gone_through_together(spark, tiny_dir, scratch):
+    runs = load_table(spark, tiny_dir, "ingest_runs").where("run_id <= 60")
+    by_run = assign_runs(reports.bronze(spark, tiny_dir), runs, "landed_at").checkpoint()
+    spark.sparkContext.setJobGroup("refresh", "all runs at once")
+    try:
+        refresh_by_runs(by_run, scratch, list(range(1, 61))).collect()
+    finally:
+        jobs_started = spark.sparkContext.statusTracker().getJobIdsForGroup("refresh")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs_started) < 60
 
 
 def test_a_date_left_by_all_its_rows_has_no_revenue(spark, scratch):
