@@ -23,6 +23,10 @@ from bazaar.functions import (
     parse_report_date,
 )
 from bazaar.schema import ADDRESS_COLUMNS, LINE_KEY, SILVER_COLUMNS, normalize_name
+from bazaar.sources.storage import shared_root
+
+# Hashes of repeated keys are sent to all tasks up to this many, at about 60 bytes each.
+MOST_REPEATED_KEYS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -135,6 +139,21 @@ def deduplicate(df: DataFrame, keys, order_by=(), descending: bool = False, ties
     return survivors.select(*keys, "_survivor.*").select(*df.columns)
 
 
+def split_repeated(df: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose key (NULLs equal) no other row has, and all rows that may share theirs.
+
+    Only a hash of each key is shuffled, not the rows. Different keys with the same hash count as shared, so the
+    second part still has to be compared by key. With very many repeated keys it holds all rows.
+    """
+    shared_root(df.sparkSession)
+    hashed = F.xxhash64(*keys)
+    repeated = df.groupBy(hashed.alias("_key_hash")).count().where("count > 1").select("_key_hash").checkpoint()
+    if repeated.count() > MOST_REPEATED_KEYS:
+        return df.limit(0), df
+    same = hashed == F.col("_key_hash")
+    return df.join(F.broadcast(repeated), same, "left_anti"), df.join(F.broadcast(repeated), same, "left_semi")
+
+
 def type_report(df: DataFrame, spec: CleaningSpec = SALES_SPEC) -> DataFrame:
     """Cast, normalise codes, fill defaults and drop columns, without deduplicating."""
     out = parse_dates(df, spec.date_columns)
@@ -150,13 +169,20 @@ def silver_rows(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC, columns=None
     ``columns`` limits the output to the silver columns a consumer needs. They
     are chosen before deduplication: the survivor is decided by the key and
     ``index`` alone (rows tied on index are identical), so the result is the
-    same, while the scan and the shuffle carry only those columns.
+    same, while the scan and the shuffle carry only those columns. Whole rows are
+    wide, so only those that share their key with another row are shuffled.
     """
     wanted = list(spec.columns) if columns is None else [c for c in spec.columns if c in set(columns)]
     carried = list(dict.fromkeys([*spec.key, *spec.survivor_order, *wanted]))
-    typed = type_report(bronze, spec).select(*carried)
-    unique = deduplicate(typed, spec.key, spec.survivor_order, ties_are_copies=True)
-    return unique.select(*wanted)
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        typed = type_report(rows, spec).select(*carried)
+        return deduplicate(typed, spec.key, spec.survivor_order, ties_are_copies=True).select(*wanted)
+
+    if columns is not None:
+        return survivors(bronze)
+    single, repeated = split_repeated(bronze, spec.key)
+    return type_report(single, spec).select(*wanted).unionByName(survivors(repeated))
 
 
 def keep_latest(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC, ts: str = "landed_at", columns=None) -> DataFrame:
@@ -166,7 +192,12 @@ def keep_latest(bronze: DataFrame, spec: CleaningSpec = SALES_SPEC, ts: str = "l
     wanted = list(spec.columns) if columns is None else [c for c in spec.columns if c in set(columns)]
     raw = {"source_file"} | set(wanted)
     carried = list(dict.fromkeys([*spec.key, ts, *spec.survivor_order, *[c for c in bronze.columns if c in raw]]))
-    latest = deduplicate(bronze.select(*carried), spec.key, (ts, *spec.survivor_order), descending=True)
+    rows, order = bronze.select(*carried), (ts, *spec.survivor_order)
+    if columns is not None:
+        latest = deduplicate(rows, spec.key, order, descending=True)
+    else:
+        single, repeated = split_repeated(rows, spec.key)
+        latest = single.unionByName(deduplicate(repeated, spec.key, order, descending=True))
     return type_report(latest, spec).select(*wanted)
 
 

@@ -116,3 +116,16 @@ def test_same_silver_with_ansi_on_and_off(spark):
         finally:
             spark.conf.unset("spark.sql.ansi.enabled")
     assert results["true"] == results["false"]
+
+
+def test_whole_rows_are_shuffled_only_where_keys_repeat(spark):
+    single, repeated = clean.split_repeated(bronze_rows(landed_lines(spark)), ["order_id", "sku"])
+    assert sorted(r["index"] for r in single.collect()) == [1, 3, 4, 5]
+    assert sorted(r["index"] for r in repeated.collect()) == [0, 2, 6, 7]
+
+
+def test_many_repeated_keys_give_the_same_silver(spark, monkeypatch):
+    lines = bronze_rows(landed_lines(spark))
+    expected = [sorted(map(str, make(lines).collect())) for make in (clean.silver_rows, clean.keep_latest)]
+    monkeypatch.setattr(clean, "MOST_REPEATED_KEYS", 1)
+    assert [sorted(map(str, make(lines).collect())) for make in (clean.silver_rows, clean.keep_latest)] == expected
