@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions import parse_int, parse_loose_date, parse_number, value_kind
+from bazaar.functions.digests import row_digest
 from bazaar.operators.joins import broadcast_if_small
 from bazaar.operators.quantiles import count_values, exact_quantiles
 
@@ -99,24 +100,23 @@ def missing_report(df: DataFrame) -> DataFrame:
 def duplicate_counts(df: DataFrame, key_sets: dict[str, list[str]]) -> DataFrame:
     """Surplus rows (all but one per group, NULLs equal) for each named key set.
 
-    One scan collapses rows that are equal in all columns used. The groups of each
-    smaller key set are then built from what is left.
+    One scan and one shuffle serve all key sets. Rows are shuffled by their keys only. For the key sets of all columns used, two
+    64-bit hashes stand for the row.
     """
     used = [c for c in df.columns if any(c in keys for keys in key_sets.values())]
     widest = [name for name, keys in key_sets.items() if set(keys) == set(used)]
     shared = [c for c in used if any(c in keys for name, keys in key_sets.items() if name not in widest)]
     types = {f.name: f.dataType for f in df.schema.fields}
+    digest = {f"_digest_{i}": value for i, value in enumerate(row_digest(used))}
 
     def key_of(name: str) -> Column:
-        keys = () if name in widest else key_sets[name]
-        values = [(F.col(c) if c in keys else F.lit(None).cast(types[c])).alias(f"_{c}") for c in shared]
+        keys = digest if name in widest else key_sets[name]
+        values = [(F.col(c) if c in keys else F.lit(None).cast(types.get(c, "long"))).alias(f"_{c}") for c in [*shared, *digest]]
         return F.struct(F.lit(name).alias("_check"), *values)
 
-    rows = df.groupBy(*used).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = rows.select("_n", F.inline(F.array(*[key_of(name) for name in key_sets])))
-    # each row of the widest set is a group already, so these are counted, not grouped again
-    groups = F.when(F.col("_check").isin(widest), F.count(F.lit(1))).otherwise(F.lit(1))
-    surplus = keyed.groupBy("_check", *[f"_{c}" for c in shared]).agg((F.sum("_n") - groups).alias("_surplus"))
+    rows = df.select(*shared, *[value.alias(name) for name, value in digest.items()])
+    keyed = rows.select(F.inline(F.array(*[key_of(name) for name in key_sets])))
+    surplus = keyed.groupBy(*keyed.columns).agg((F.count(F.lit(1)) - 1).alias("_surplus"))
     one = surplus.agg(
         *[
             F.coalesce(F.sum(F.when(F.col("_check") == name, F.col("_surplus"))), F.lit(0)).alias(f"{name}__duplicate_count")

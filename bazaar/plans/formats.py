@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.digests import row_digest
 from bazaar.plans.jobs import GOLD_TABLES, Layout, read_silver
 from bazaar.sources.storage import read_text, write_text
 from bazaar.sources.tables import overwrite_partitioned, overwrite_table, read_table
@@ -21,11 +22,9 @@ def differing_rows(a: DataFrame, b: DataFrame) -> int:
     """
     if sorted(a.dtypes) != sorted(b.dtypes):
         raise ValueError(f"the tables differ in their columns: {sorted({*a.dtypes} ^ {*b.dtypes})}")
-    missing = [F.isnull(name) for name in a.columns]
 
     def digests(df: DataFrame, sign: int) -> DataFrame:
-        hashes = F.xxhash64(*a.columns, *missing), F.xxhash64(*missing, *reversed(a.columns), F.lit(1))
-        return df.select(*(h.alias(f"h{i}") for i, h in enumerate(hashes)), F.lit(sign).cast("long").alias("n"))
+        return df.select(*(h.alias(f"h{i}") for i, h in enumerate(row_digest(a.columns))), F.lit(sign).cast("long").alias("n"))
 
     surplus = digests(a, 1).unionByName(digests(b, -1)).groupBy("h0", "h1").agg(F.sum("n").alias("n"))
     return surplus.agg(F.sum(F.abs("n"))).first()[0] or 0

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from bazaar.operators import clean, marts
+from bazaar.operators import clean, marts, profile
 from bazaar.operators.layers import bronze_rows
 from tests.fixtures import landed_lines
 
@@ -129,3 +129,10 @@ def test_many_repeated_keys_give_the_same_silver(spark, monkeypatch):
     expected = [sorted(map(str, make(lines).collect())) for make in (clean.silver_rows, clean.keep_latest)]
     monkeypatch.setattr(clean, "MOST_REPEATED_KEYS", 1)
     assert [sorted(map(str, make(lines).collect())) for make in (clean.silver_rows, clean.keep_latest)] == expected
+
+
+def test_duplicate_counts_shuffle_keys_not_rows(spark):
+    rows = spark.createDataFrame([("a", None, "x"), ("a", None, "x"), ("a", "", "x"), (None, "a", "x")], "k string, v string, w string")
+    counts = profile.duplicate_counts(rows, {"row": ["k", "v", "w"], "k": ["k"], "w": ["w"]})
+    assert {r.check: r.duplicate_count for r in counts.collect()} == {"row": 1, "k": 2, "w": 3}
+    assert "hashpartitioning(k#" not in counts._jdf.queryExecution().executedPlan().toString()
