@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.operators import clean, marts
-from bazaar.sources.tables import WriteReport, read_partition, read_table, refuse_self_overwrite, write_verified
+from bazaar.sources.tables import WriteReport, open_folders, read_partition, read_table, refuse_self_overwrite, write_verified
 from bazaar.streaming.ingest import IngestReport, ingest_available, read_bronze
 
 log = logging.getLogger(__name__)
@@ -163,7 +163,8 @@ def quarantine_split(bronze: DataFrame, path: str) -> QuarantineReport:
     accepted, or set aside with reasons. A row count that differs from bronze raises."""
     refuse_self_overwrite(bronze, path)
     judged = clean.judge_rows(bronze)
-    judged.write.mode("overwrite").partitionBy("side").parquet(path)
+    with open_folders(bronze.sparkSession, 2):
+        judged.write.mode("overwrite").partitionBy("side").parquet(path)
     stored = bronze.sparkSession.read.schema(judged.schema).parquet(path)
     found = {r["side"]: r["count"] for r in stored.groupBy("side").count().collect()}
     result, total = QuarantineReport(found.get("accepted", 0), found.get("rejected", 0)), bronze.count()

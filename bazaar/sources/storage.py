@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,17 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """A setting of the session that goes back to what it was afterwards."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _file_system(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as it takes it. PySpark has no public call for single files."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

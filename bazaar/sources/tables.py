@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.sources.storage import session_setting
+
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder holding ``<name>.parquet`` tables."""
@@ -121,6 +124,13 @@ def _partitioned(df: DataFrame, by: list[str]) -> DataFrame:
     return df.withColumns({name: mark_text(F.col(name)) for name in texts}).hint("rebalance", *by)
 
 
+def open_folders(spark: SparkSession, most: int) -> AbstractContextManager[None]:
+    """Meanwhile, each task of a partitioned write keeps up to ``most`` folders open at once. It then needn't sort its rows
+    by folder first, for which wide rows would go to disk. Each open folder takes memory for one file."""
+    # tasks begin to sort once they reach the number set
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", most + 1)
+
+
 def overwrite_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Replace a whole table with one folder per value of ``by`` (NULL included).
 

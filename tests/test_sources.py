@@ -7,7 +7,7 @@ import pytest
 
 from bazaar.operators.layers import report_rows
 from bazaar.sources.report_csv import export_by_day, read_report_csv
-from bazaar.sources.tables import overwrite_partitioned, overwrite_table, read_partition, write_verified
+from bazaar.sources.tables import open_folders, overwrite_partitioned, overwrite_table, read_partition, write_verified
 from tests.fixtures import landed_lines
 
 
@@ -54,3 +54,15 @@ def test_day_split_keeps_null_dates_and_raw_headers(spark, scratch):
 def test_landed_at_is_kept_as_an_instant(spark):
     row = landed_lines(spark).select("landed_at").first()
     assert row.landed_at == dt.datetime(2022, 4, 3, 6, 0, 0)
+
+
+def test_folders_stay_open_only_during_the_write(spark, scratch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with open_folders(spark, 2):
+        assert int(spark.conf.get(name)) > 2
+        rows = spark.range(100).selectExpr("id", "id % 2 AS side").coalesce(1)
+        rows.write.partitionBy("side").parquet(f"{scratch}/t")
+    assert spark.conf.get(name) == before
+    stored = spark.read.parquet(f"{scratch}/t").groupBy("side").count().orderBy("side")
+    assert [tuple(row) for row in stored.collect()] == [(0, 50), (1, 50)]
