@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from bazaar.schema import RAW_HEADERS, REPORT_COLUMNS
 from bazaar.sources.report_csv import HeaderError, read_report_csv
-from bazaar.streaming.ingest import BRONZE_COLUMNS, ingest_available, read_bronze
+from bazaar.streaming.ingest import BRONZE_COLUMNS, BronzeWriter, ingest_available, read_bronze
 
 
 def line(i, order="O-1", sku="S1", status="Shipped", category="Set"):
@@ -165,3 +165,20 @@ def test_line_breaks_and_row_counts(spark, scratch):
     write_file(f"{scratch}/landing/1", "sales_b.csv", [r, line(1)])
     assert ingest(spark, scratch).rows == 2
     assert {x.ship_city for x in bronze(spark, scratch).collect()} >= {"NEW\nTOWN"}
+
+
+def test_few_tasks_look_up_many_files(spark, scratch, monkeypatch):
+    name, take, during = "spark.sql.sources.parallelPartitionDiscovery.parallelism", BronzeWriter._take, []
+    before = spark.conf.get(name)
+
+    def noting(self, *args):
+        during.append(int(self.spark.conf.get(name)))
+        return take(self, *args)
+
+    monkeypatch.setattr(BronzeWriter, "_take", noting)
+    for i in range(50):
+        write_file(f"{scratch}/landing/1", f"sales_{i}.csv", [line(i)])
+    ingest(spark, scratch)
+    assert bronze(spark, scratch).count() == 50
+    assert during and max(during) < 50
+    assert spark.conf.get(name) == before
