@@ -199,3 +199,21 @@ def test_empty_tables(spark):
     assert exact_duplicates(empty).count() == 0
     assert near_duplicates(empty).count() == 0
     assert without_repeated_passages(empty).count() == 0
+
+
+def test_long_copies_are_compared_by_runs_of_windows(spark, monkeypatch):
+    text = prose(21, 2000)
+    changed = [*text[:1000], "changed", *text[1001:]]
+    docs = spark.createDataFrame([(i, " ".join(changed if i == 9 else text)) for i in range(10)], "doc_id long, text string")
+    sizes = []
+    map_texts = repeated_passages._map_texts
+
+    def counted(rows, schema, make):
+        found = map_texts(rows, schema, make)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(repeated_passages, "_map_texts", counted)
+    removed = {r.doc_id: r.n_removed for r in without_repeated_passages(docs).collect()}
+    assert removed == {0: 0, **dict.fromkeys(range(1, 9), 2000), 9: 1999}
+    assert sum(sizes[:2]) < 5000  # of 19,510 windows
