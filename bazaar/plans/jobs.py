@@ -90,7 +90,7 @@ def silver_clean(
     and report the bronze count, the silver count read back and rows removed.
 
     Bronze is counted by itself, which reads no column of a stored table."""
-    report = write_verified(clean.silver_rows(bronze, spec), path, fmt, list(spec.partition_by))
+    report = write_verified(clean.silver_rows(bronze, spec), path, fmt, list(spec.partition_by), bronze)
     bronze_rows = bronze.count()
     result = SilverReport(bronze_rows, report.rows_read)
     log.info("silver %s: bronze %d, silver %d, removed %d", path, bronze_rows, result.silver_rows, result.removed)

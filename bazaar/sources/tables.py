@@ -118,12 +118,6 @@ def unmark_text(value: Column) -> Column:
     return F.when(value.startswith(TEXT_MARK), F.substring(value, len(TEXT_MARK) + 1, 2**31 - 1)).otherwise(value)
 
 
-def _partitioned(df: DataFrame, by: list[str]) -> DataFrame:
-    """Rows dealt out by partition value, with text marked where a folder name would lose it."""
-    texts = [name for name, kind in df.dtypes if name in by and kind == "string"]
-    return df.withColumns({name: mark_text(F.col(name)) for name in texts}).hint("rebalance", *by)
-
-
 def open_folders(spark: SparkSession, most: int) -> AbstractContextManager[None]:
     """Meanwhile, each task of a partitioned write keeps up to ``most`` folders open at once. It then needn't sort its rows
     by folder first, for which wide rows would go to disk. Each open folder takes memory for one file."""
@@ -131,16 +125,37 @@ def open_folders(spark: SparkSession, most: int) -> AbstractContextManager[None]
     return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", most + 1)
 
 
-def overwrite_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+# A partitioned write leaves its rows where they are if it makes at most this many folders.
+MOST_OPEN_FOLDERS = 64
+
+
+def _few_values(df: DataFrame, by: list[str]) -> bool:
+    return df.select(*by).distinct().limit(MOST_OPEN_FOLDERS + 1).count() <= MOST_OPEN_FOLDERS
+
+
+def _partitioned(df: DataFrame, by: list[str], stay: bool) -> DataFrame:
+    """Rows for a write with one folder per value of ``by``, with text marked where a folder name would lose it.
+
+    Rows that ``stay`` aren't shuffled. Others are first dealt out by value, which spares every task from leaving a small
+    file in each of many folders."""
+    texts = [name for name, kind in df.dtypes if name in by and kind == "string"]
+    marked = df.withColumns({name: mark_text(F.col(name)) for name in texts})
+    return marked if stay else marked.hint("rebalance", *by)
+
+
+def overwrite_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet", same_folders: bool = False) -> None:
     """Replace a whole table with one folder per value of ``by`` (NULL included).
 
-    Rows are rebalanced on the partition columns first, so each folder gets few
-    files, while adaptive execution splits a dominant value over several tasks.
+    Where there are many values, rows are rebalanced on them first, so each folder gets few
+    files, while adaptive execution splits a dominant value over several tasks. ``same_folders`` says that ``df`` reads
+    a table that has these folders already, so that each task has rows of few of them.
     ``read_table`` and ``read_partition`` give all text back as written.
     A plan that reads the target itself is refused.
     """
     refuse_self_overwrite(df, path)
-    _partitioned(df, by).write.format(fmt).mode("overwrite").partitionBy(*by).save(path)
+    rows = _partitioned(df, by, same_folders or _few_values(df, by))
+    with open_folders(df.sparkSession, MOST_OPEN_FOLDERS):
+        rows.write.format(fmt).mode("overwrite").partitionBy(*by).save(path)
 
 
 def read_partition(
@@ -168,18 +183,27 @@ def write_verified(
     path: str,
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
+    values_from: DataFrame | None = None,
 ) -> WriteReport:
     """Overwrite a table, read it back and compare row counts.
 
+    ``values_from`` may name a table that has all values of ``partition_by`` and is cheaper to look through than ``df``.
+
     The written count is observed on the write itself, after the last shuffle, so
     tasks that Spark repeats before it aren't counted twice. The read count comes
     from the table as stored. A difference raises.
     """
     refuse_self_overwrite(df, path)
     obs = Observation("write")
-    dealt = _partitioned(df, partition_by) if partition_by else df
+    dealt = df
+    if partition_by:
+        dealt = _partitioned(df, partition_by, _few_values(df if values_from is None else values_from, partition_by))
     writer = dealt.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite")
-    (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+    if partition_by:
+        with open_folders(df.sparkSession, MOST_OPEN_FOLDERS):
+            writer.partitionBy(*partition_by).save(path)
+    else:
+        writer.save(path)
     written = int(obs.get["rows"])
     read = df.sparkSession.read.format(fmt).load(path).count()
     if written != read:

@@ -7,6 +7,7 @@ import pytest
 
 from bazaar.operators.layers import report_rows
 from bazaar.sources.report_csv import export_by_day, read_report_csv
+from bazaar.sources import tables
 from bazaar.sources.tables import open_folders, overwrite_partitioned, overwrite_table, read_partition, write_verified
 from tests.fixtures import landed_lines
 
@@ -66,3 +67,15 @@ def test_folders_stay_open_only_during_the_write(spark, scratch):
     assert spark.conf.get(name) == before
     stored = spark.read.parquet(f"{scratch}/t").groupBy("side").count().orderBy("side")
     assert [tuple(row) for row in stored.collect()] == [(0, 50), (1, 50)]
+
+
+def test_rows_are_shuffled_only_for_many_folders(spark, scratch, monkeypatch):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id", "CAST(id % 2 AS STRING) AS side")
+
+    def files(name: str) -> int:
+        assert write_verified(rows, f"{scratch}/{name}", partition_by=["side"]).rows_read == 4000
+        return len(glob.glob(f"{scratch}/{name}/side=0/*.parquet"))
+
+    assert files("few") == 4  # one of each task
+    monkeypatch.setattr(tables, "MOST_OPEN_FOLDERS", 1)
+    assert files("many") == 1
