@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.digests import row_digest
@@ -17,8 +17,8 @@ def differing_rows(a: DataFrame, b: DataFrame) -> int:
     """How many rows one table holds and the other lacks. Repeated rows count as often as they occur, NULL equals NULL,
     and empty text is not NULL. Columns are matched by name; other names or types raise.
 
-    Rows are compared by two 64-bit hashes over all values and over which of them are NULL, so the shuffle carries
-    24 bytes a row instead of the row.
+    Rows are compared by two 64-bit hashes over all values and over which of them are NULL. Where the sums of all hashes
+    are the same, no row differs. Otherwise the hashes are shuffled to count those that do.
     """
     if sorted(a.dtypes) != sorted(b.dtypes):
         raise ValueError(f"the tables differ in their columns: {sorted({*a.dtypes} ^ {*b.dtypes})}")
@@ -26,6 +26,12 @@ def differing_rows(a: DataFrame, b: DataFrame) -> int:
     def digests(df: DataFrame, sign: int) -> DataFrame:
         return df.select(*(h.alias(f"h{i}") for i, h in enumerate(row_digest(a.columns))), F.lit(sign).cast("long").alias("n"))
 
+    def sums(df: DataFrame) -> Row:
+        # decimals, as a sum of 64-bit hashes outgrows a long
+        return digests(df, 1).agg(F.sum("n"), *(F.sum(F.col(h).cast("decimal(20,0)")) for h in ("h0", "h1"))).first()
+
+    if sums(a) == sums(b):
+        return 0
     surplus = digests(a, 1).unionByName(digests(b, -1)).groupBy("h0", "h1").agg(F.sum("n").alias("n"))
     return surplus.agg(F.sum(F.abs("n"))).first()[0] or 0
 
@@ -49,8 +55,9 @@ def change_format(spark: SparkSession, layout: Layout, fmt: str = "orc") -> Data
     def bronze(at: Layout) -> DataFrame:
         return read_table(spark, at.bronze, at.fmt)
 
-    overwrite_partitioned(bronze(layout), moved.bronze, ["ingest_batch"], fmt)
-    overwrite_partitioned(read_silver(spark, layout.silver, layout.fmt), moved.silver, ["category"], fmt)
+    overwrite_partitioned(bronze(layout), moved.bronze, ["ingest_batch"], fmt, same_folders=True)
+    silver = read_silver(spark, layout.silver, layout.fmt)
+    overwrite_partitioned(silver, moved.silver, ["category"], fmt, same_folders=True)
     pairs = {"bronze": (bronze(layout), bronze(moved))}
     pairs["silver"] = tuple(read_silver(spark, at.silver, at.fmt) for at in (layout, moved))
     for name in GOLD_TABLES:
