@@ -1,5 +1,6 @@
 """Streaming ingestion of small landed files written by the test (all content made up)."""
 
+import gzip
 import os
 import time
 
@@ -182,3 +183,16 @@ def test_few_tasks_look_up_many_files(spark, scratch, monkeypatch):
     assert bronze(spark, scratch).count() == 50
     assert during and max(during) < 50
     assert spark.conf.get(name) == before
+
+
+def test_compressed_file_is_a_delivery_of_its_plain_name(spark, scratch):
+    now = time.time()
+    plain = write_file(f"{scratch}/plain", "sales_a.csv", [line(0), line(1, status="Shipped\nlate")])
+    os.makedirs(f"{scratch}/landing/1")
+    with open(plain, "rb") as source, gzip.open(f"{scratch}/landing/1/sales_a.csv.gz", "wb") as target:
+        target.write(source.read())
+    os.utime(f"{scratch}/landing/1/sales_a.csv.gz", (now - 100, now - 100))
+    write_file(f"{scratch}/landing/2", "sales_a.csv", [line(7)], mtime=now - 50)
+    ingest(spark, scratch)
+    found = sorted((r["index"], r.status, r.source_file) for r in bronze(spark, scratch).collect())
+    assert found == [(0, "Shipped", "sales_a.csv"), (1, "Shipped\nlate", "sales_a.csv")]
