@@ -26,6 +26,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import re
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -50,8 +51,13 @@ MAX_FILE_AGE = "36500d"
 # broadcast to the tasks reading the batch.
 MAX_FILES_PER_TRIGGER = 1000
 
-# Tasks that look up a micro-batch's files. By default Spark starts one for each file.
-LISTING_TASKS = 32
+# Settings of the session while a stream runs.
+INGEST_SETTINGS = {
+    # Tasks that look up a micro-batch's files. By default Spark starts one for each file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": 32,
+    # A micro-batch's lines are kept for two reads only. Compressing them takes longer than that saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def tag_source_system(df: DataFrame, name: str = "sales_report") -> DataFrame:
@@ -293,7 +299,9 @@ def ingest_available(
     the timeout (seconds) expires first. ``options`` are those of ``start_ingest``: ``refused_path`` is the folder for
     refused files, ``fmt`` the format of bronze, and ``index_type`` ``string`` keeps row numbers as written.
     """
-    with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS):
+    with ExitStack() as settings:
+        for name, value in INGEST_SETTINGS.items():
+            settings.enter_context(session_setting(spark, name, value))
         query, writer = start_ingest(spark, landing_path, bronze_path, checkpoint, **options)
         try:
             finished = query.awaitTermination(timeout) if timeout is not None else query.awaitTermination()

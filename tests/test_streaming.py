@@ -196,3 +196,19 @@ def test_compressed_file_is_a_delivery_of_its_plain_name(spark, scratch):
     ingest(spark, scratch)
     found = sorted((r["index"], r.status, r.source_file) for r in bronze(spark, scratch).collect())
     assert found == [(0, "Shipped", "sales_a.csv"), (1, "Shipped\nlate", "sales_a.csv")]
+
+
+def test_lines_of_a_batch_are_kept_uncompressed(spark, scratch, monkeypatch):
+    name = "spark.sql.inMemoryColumnarStorage.compressed"
+    found, take = [], BronzeWriter._take
+
+    def watched(writer, *args):
+        found.append(spark.conf.get(name))
+        return take(writer, *args)
+
+    monkeypatch.setattr(BronzeWriter, "_take", watched)
+    before = spark.conf.get(name)
+    write_file(f"{scratch}/landing/1", "sales_a.csv", [line(0), line(1)])
+    ingest(spark, scratch)
+    assert (found, spark.conf.get(name)) == (["false"], before)
+    assert bronze(spark, scratch).count() == 2
