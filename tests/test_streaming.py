@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from bazaar.schema import RAW_HEADERS, REPORT_COLUMNS
 from bazaar.sources.report_csv import HeaderError, read_report_csv
+from bazaar.streaming import file_log
 from bazaar.streaming.ingest import BRONZE_COLUMNS, BronzeWriter, ingest_available, read_bronze
 
 
@@ -212,3 +213,13 @@ def test_lines_of_a_batch_are_kept_uncompressed(spark, scratch, monkeypatch):
     ingest(spark, scratch)
     assert (found, spark.conf.get(name)) == (["false"], before)
     assert bronze(spark, scratch).count() == 2
+
+
+def test_a_batch_reads_the_log_of_files_once(spark, scratch, monkeypatch):
+    now, read, text_of = time.time(), [], file_log.read_text
+    monkeypatch.setattr(file_log, "read_text", lambda spark, path: read.append(path) or text_of(spark, path))
+    for i, name in enumerate(["sales_a.csv", "sales_b.csv", "sales_a.csv"]):
+        write_file(f"{scratch}/landing/{i}", name, [line(i)], mtime=now - 100 + i)
+        ingest(spark, scratch)
+    assert [path.rsplit("/", 1)[1] for path in read] == ["0.json", "1.json"]
+    assert sorted(r.source_file for r in bronze(spark, scratch).collect()) == ["sales_a.csv", "sales_b.csv"]
